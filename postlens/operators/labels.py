@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.normalise import POST_COLUMNS
-from postlens.operators.ranking import exact_quantiles
+from postlens.operators.ranking import materialise, quantiles_from_counts, value_counts
 
 OUTLIER_QUANTILE = 0.999
 
@@ -23,48 +23,84 @@ def drop_zero_engagement(posts: DataFrame, score_col: str = "engagement_score")
     return posts.filter(F.col(score_col) > 0)
 
 
+def platform_score_counts(nonzero: DataFrame, group_col: str = "platform",
+                          score_col: str = "engagement_score") -> DataFrame:
+    """Rows per (platform, score), materialised: the input of both statistics."""
+    return materialise(value_counts(nonzero, [group_col], score_col))
+
+
 def platform_caps(
-    posts: DataFrame,
+    counts: DataFrame,
     group_col: str = "platform",
     score_col: str = "engagement_score",
     quantile: float = OUTLIER_QUANTILE,
 ) -> DataFrame:
     """Exact per-platform cap: the ``quantile`` of scores, linear interpolation."""
-    caps = exact_quantiles(posts, [group_col], score_col, {"platform_cap": quantile})
+    caps = quantiles_from_counts(counts, [group_col], score_col, {"platform_cap": quantile})
     return caps.select(group_col, "platform_cap")
 
 
-def trim_group_outliers(
-    posts: DataFrame,
+def platform_medians(
+    counts: DataFrame, group_col: str = "platform", score_col: str = "engagement_score"
+) -> DataFrame:
+    """Exact median score per platform (mean of the middle two for even counts)."""
+    med = quantiles_from_counts(counts, [group_col], score_col, {"platform_median": 0.5})
+    return med.select(group_col, "platform_median")
+
+
+def platform_thresholds(
+    nonzero: DataFrame,
     group_col: str = "platform",
     score_col: str = "engagement_score",
     quantile: float = OUTLIER_QUANTILE,
+) -> DataFrame:
+    """Per platform: the trim cap over non-zero rows and the median over kept rows.
+
+    Both come from one table of score counts: the kept rows' counts are the
+    non-zero counts at or below the cap, so the raw rows are scanned once.
+    One row per platform.
+    """
+    counts = platform_score_counts(nonzero, group_col, score_col)
+    caps = platform_caps(counts, group_col, score_col, quantile)
+    kept = counts.join(F.broadcast(caps), group_col).filter(F.col(score_col) <= F.col("platform_cap"))
+    medians = platform_medians(kept.drop("platform_cap"), group_col, score_col)
+    return materialise(caps.join(medians, group_col, "left"))
+
+
+def trim_group_outliers(
+    nonzero: DataFrame,
+    group_col: str = "platform",
+    score_col: str = "engagement_score",
+    thresholds: DataFrame | None = None,
 ) -> DataFrame:
     """Drop (never clip) rows whose score is above their platform's cap.
 
     Equal scores are kept or dropped together; a platform with one row, or
-    with all scores equal, keeps everything.  Adds ``platform_cap``.
+    with all scores equal, keeps everything.  Adds ``platform_cap``.  The
+    thresholds table has one row per platform and is broadcast.
     """
-    caps = platform_caps(posts, group_col, score_col, quantile)
-    return posts.join(caps, group_col, "inner").filter(
+    thresholds = platform_thresholds(nonzero, group_col, score_col) if thresholds is None else thresholds
+    caps = thresholds.select(group_col, "platform_cap")
+    return nonzero.join(F.broadcast(caps), group_col, "inner").filter(
         F.col(score_col) <= F.col("platform_cap")
     )
 
 
-def platform_medians(
-    posts: DataFrame, group_col: str = "platform", score_col: str = "engagement_score"
-) -> DataFrame:
-    """Exact median score per platform (mean of the middle two for even counts)."""
-    med = exact_quantiles(posts, [group_col], score_col, {"platform_median": 0.5})
-    return med.select(group_col, "platform_median")
-
-
 def label_by_group_median(
-    posts: DataFrame, group_col: str = "platform", score_col: str = "engagement_score"
+    trimmed: DataFrame,
+    group_col: str = "platform",
+    score_col: str = "engagement_score",
+    thresholds: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``platform_median`` and ``engagement_class`` (1 when score >= median)."""
-    med = platform_medians(posts, group_col, score_col)
-    labelled = posts.join(med, group_col, "inner")
+    """Add ``platform_median`` and ``engagement_class`` (1 when score >= median).
+
+    Without ``thresholds`` the medians are computed from ``trimmed`` itself.
+    """
+    if thresholds is None:
+        med = platform_medians(platform_score_counts(trimmed, group_col, score_col), group_col, score_col)
+    else:
+        med = thresholds.select(group_col, "platform_median")
+    labelled = trimmed.join(F.broadcast(med), group_col, "inner")
     return labelled.withColumn(
         "engagement_class",
         F.when(F.col(score_col) >= F.col("platform_median"), 1).otherwise(0).cast("int"),
@@ -88,5 +124,6 @@ def conform_post_table(labelled: DataFrame) -> DataFrame:
 def clean_and_label(mapped: DataFrame) -> DataFrame:
     """Stacked mapped feeds -> labelled rows (score, cap and median kept)."""
     nonzero = drop_zero_engagement(mapped)
-    trimmed = trim_group_outliers(nonzero)
-    return label_by_group_median(trimmed)
+    thresholds = platform_thresholds(nonzero)
+    trimmed = trim_group_outliers(nonzero, thresholds=thresholds)
+    return label_by_group_median(trimmed, thresholds=thresholds)

@@ -78,9 +78,10 @@ def value_counts(posts: DataFrame, dimensions: tuple[str, ...] = ("platform", "e
         ).alias("dv")
     ).select("dv.*")
     counts = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = posts.agg(F.count(F.lit(1)).alias("_total"))
+    total = posts.agg(F.lit(1).alias("_k"), F.count(F.lit(1)).alias("_total"))
     return (
-        counts.crossJoin(F.broadcast(total))
+        counts.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
         .select("dimension", "value", "n", (F.col("n") / F.col("_total")).alias("share"))
         .orderBy("dimension", F.desc("n"), "value")
     )

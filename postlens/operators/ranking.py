@@ -88,6 +88,10 @@ def _with_buckets(
     return _assign_bucket(joined, value, F.col("_bounds"), n_bounds).drop("_key", "_bounds")
 
 
+# Tables up to this many rows take one window per group directly.
+SMALL_TABLE_ROWS = 1_000_000
+
+
 def running_totals(
     df: DataFrame,
     group_cols: list[str],
@@ -96,6 +100,7 @@ def running_totals(
     tiebreak_cols: list[str] | None = None,
     buckets: int | None = None,
     prefix: str = "cum_",
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``weight_cols`` and a 1-based ``position``.
 
@@ -103,10 +108,25 @@ def running_totals(
     group of ``group_cols``.  ``order_col`` must be numeric and not null.
     Output columns: ``position`` (rows up to and including this one) and
     ``<prefix><w>`` for every weight column.
+
+    ``buckets`` forces the bucket count; otherwise a table of at most
+    ``SMALL_TABLE_ROWS`` rows (``n_rows``, counted when not given) is
+    windowed per group directly and a larger one is bucketed.
     """
     weight_cols = list(weight_cols or [])
     tiebreak_cols = list(tiebreak_cols or [])
-    buckets = buckets or default_buckets(df.sparkSession)
+    if buckets is None:
+        n_rows = df.count() if n_rows is None else n_rows
+        buckets = 1 if n_rows <= SMALL_TABLE_ROWS else default_buckets(df.sparkSession)
+    order = [F.col(order_col)] + [F.col(c) for c in tiebreak_cols]
+    if buckets <= 1:
+        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        out = df.withColumn("position", F.row_number().over(w).cast("bigint"))
+        for c in weight_cols:
+            out = out.withColumn(f"{prefix}{c}", F.sum(c).over(w))
+        return out
     bucketed = _with_buckets(df, group_cols, order_col, buckets)
     # Totals of each bucket; a small table of groups x buckets rows.
     sums = [F.count(F.lit(1)).alias("_b_rows")] + [
@@ -127,43 +147,62 @@ def running_totals(
     )
     inside = (
         Window.partitionBy(*group_cols, "_bucket")
-        .orderBy(F.col(order_col), *[F.col(c) for c in tiebreak_cols])
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = bucketed.join(offsets, group_cols + ["_bucket"], "left")
-    out = out.withColumn("position", F.col("_o_rows") + F.row_number().over(inside))
+    out = out.withColumn("position", (F.col("_o_rows") + F.row_number().over(inside)).cast("bigint"))
     for w in weight_cols:
         out = out.withColumn(f"{prefix}{w}", F.col(f"_o_{w}") + F.sum(w).over(inside))
     return out.drop("_bucket", "_o_rows", *[f"_o_{w}" for w in weight_cols])
 
 
-def _covers(p: Column) -> Column:
+def _covers(p: Column, count_col: str, cum_col: str) -> Column:
     """The distinct-value row whose run of positions includes position ``p``."""
-    return (F.col("cum__n") - F.col("_n") < p) & (p <= F.col("cum__n"))
+    return (F.col(cum_col) - F.col(count_col) < p) & (p <= F.col(cum_col))
 
 
-def exact_quantiles(
-    df: DataFrame,
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str, count_col: str = "_n") -> DataFrame:
+    """Rows per distinct non-null value in each group (partially aggregated)."""
+    return (
+        df.filter(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, value_col)
+        .agg(F.count(F.lit(1)).alias(count_col))
+    )
+
+
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared folder and read it back.
+
+    Used for small intermediate tables that several jobs read: each job
+    then starts from the written rows instead of recomputing the lineage,
+    and a lost executor does not force a recomputation either.  One job.
+    """
+    from postlens.session import new_output_dir
+
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
     group_cols: list[str],
     value_col: str,
     probs: dict[str, float],
+    count_col: str = "_n",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics.
+    """Exact quantiles from a table of (group..., value, count) rows.
 
-    For each group with ``n`` non-null values sorted ascending ``x[0..n-1]``
-    and each named probability ``q``: ``x[k] + f (x[k+1] - x[k])`` where
-    ``q (n - 1) = k + f``.  Values are first counted per distinct value
-    (partial aggregation before the shuffle), so a hot value costs one row.
-    Returns one row per group with ``n`` and one DOUBLE column per name.
+    For each group with ``n`` values sorted ascending ``x[0..n-1]`` and each
+    named probability ``q``: ``x[k] + f (x[k+1] - x[k])`` where
+    ``q (n - 1) = k + f``.  Returns one row per group with ``n`` and one
+    DOUBLE column per name.
     """
-    counts = (
-        df.filter(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    cum = running_totals(counts, group_cols, value_col, ["_n"], buckets=buckets)
-    totals = counts.groupBy(*group_cols).agg(F.sum("_n").alias("n"))
+    cum_col = f"cum_{count_col}"
+    cum = running_totals(counts, group_cols, value_col, [count_col], buckets=buckets)
+    totals = counts.groupBy(*group_cols).agg(F.sum(count_col).alias("n"))
     located = cum.join(totals, group_cols, "left")
     aggs = []
     for name, q in probs.items():
@@ -173,13 +212,30 @@ def exact_quantiles(
         second = F.least(k + 2, F.col("n"))
         located = located.withColumn(f"_{name}_f", pos - k)
         aggs += [
-            F.max(F.when(_covers(first), F.col(value_col))).alias(f"_{name}_lo"),
-            F.max(F.when(_covers(second), F.col(value_col))).alias(f"_{name}_hi"),
+            F.max(F.when(_covers(first, count_col, cum_col), F.col(value_col))).alias(f"_{name}_lo"),
+            F.max(F.when(_covers(second, count_col, cum_col), F.col(value_col))).alias(f"_{name}_hi"),
             F.first(f"_{name}_f").alias(f"_{name}_frac"),
         ]
     picked = located.groupBy(*group_cols).agg(F.first("n").alias("n"), *aggs)
-    cols = [F.col(c) for c in group_cols] + [F.col("n")]
+    cols = [F.col(c) for c in group_cols] + [F.col("n").cast("bigint").alias("n")]
     for name in probs:
         lo, hi, frac = (F.col(f"_{name}_{s}").cast("double") for s in ("lo", "hi", "frac"))
         cols.append((lo + frac * (hi - lo)).alias(name))
     return picked.select(*cols)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    probs: dict[str, float],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``value_col`` per group (see ``quantiles_from_counts``).
+
+    Values are first counted per distinct value (partial aggregation before
+    the shuffle, so a hot value costs one row), and that count table is
+    materialised once for the passes that follow.
+    """
+    counts = materialise(value_counts(df, group_cols, value_col))
+    return quantiles_from_counts(counts, group_cols, value_col, probs, buckets=buckets)

@@ -6,8 +6,6 @@ Every job takes the Spark session and the folder that holds the feed tables
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +17,52 @@ from postlens.sources.feeds import read_feed, read_feeds
 from postlens.sources.posts import read_post_table, write_post_table
 
 
-@dataclass
 class CleaningStages:
-    """The intermediate tables of the cleaning pipeline, all lazy."""
+    """The intermediate tables of the cleaning pipeline, built on first use.
+
+    The per-platform thresholds (one row per platform) are computed once
+    and shared by the trim and the labelling.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    @property
+    def mapped(self) -> DataFrame:
+        return self._get(
+            "mapped", lambda: N.union_feeds(N.normalise_all(read_feeds(self._spark, self._folder)))
+        )
+
+    @property
+    def nonzero(self) -> DataFrame:
+        return self._get("nonzero", lambda: L.drop_zero_engagement(self.mapped))
+
+    @property
+    def thresholds(self) -> DataFrame:
+        return self._get("thresholds", lambda: L.platform_thresholds(self.nonzero))
+
+    @property
+    def trimmed(self) -> DataFrame:
+        return self._get(
+            "trimmed", lambda: L.trim_group_outliers(self.nonzero, thresholds=self.thresholds)
+        )
 
-    mapped: DataFrame
-    nonzero: DataFrame
-    trimmed: DataFrame
-    labelled: DataFrame
+    @property
+    def labelled(self) -> DataFrame:
+        return self._get(
+            "labelled", lambda: L.label_by_group_median(self.trimmed, thresholds=self.thresholds)
+        )
 
 
 def cleaning_stages(spark: SparkSession, folder: str) -> CleaningStages:
     """Map, stack, drop zeros, trim and label, keeping every stage."""
-    mapped = N.union_feeds(N.normalise_all(read_feeds(spark, folder)))
-    nonzero = L.drop_zero_engagement(mapped)
-    trimmed = L.trim_group_outliers(nonzero)
-    labelled = L.label_by_group_median(trimmed)
-    return CleaningStages(mapped, nonzero, trimmed, labelled)
+    return CleaningStages(spark, folder)
 
 
 def _feed(spark: SparkSession, folder: str, table: str) -> DataFrame:

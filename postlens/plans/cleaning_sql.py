@@ -134,7 +134,7 @@ FROM yt_trending
 WHERE src_file IN (SELECT src_file FROM ({TRENDING_FILE_STATUS_SELECT}) WHERE status = 'read')
 """
 
-_STAGES = f"""
+STAGES_CTE = f"""
 WITH mapped AS (
   {FACEBOOK_SELECT} UNION ALL {TIKTOK_SELECT} UNION ALL {TWITTER_SELECT}
   UNION ALL {YOUTUBE_SELECT} UNION ALL {TRENDING_SELECT}
@@ -172,22 +172,22 @@ NORMALISE_YOUTUBE_SQL = YOUTUBE_SELECT
 NORMALISE_YOUTUBE_TRENDING_SQL = TRENDING_SELECT
 TRENDING_FILE_REPORT_SQL = TRENDING_FILE_STATUS_SELECT
 
-UNION_FEEDS_SQL = _STAGES + "SELECT * FROM mapped"
-DROP_ZERO_ENGAGEMENT_SQL = _STAGES + "SELECT feed, rec_no, platform, engagement_score FROM nonzero"
+UNION_FEEDS_SQL = STAGES_CTE + "SELECT * FROM mapped"
+DROP_ZERO_ENGAGEMENT_SQL = STAGES_CTE + "SELECT feed, rec_no, platform, engagement_score FROM nonzero"
 TRIM_GROUP_OUTLIERS_SQL = (
-    _STAGES + "SELECT feed, rec_no, platform, engagement_score, platform_cap FROM trimmed"
+    STAGES_CTE + "SELECT feed, rec_no, platform, engagement_score, platform_cap FROM trimmed"
 )
-LABEL_BY_GROUP_MEDIAN_SQL = _STAGES + (
+LABEL_BY_GROUP_MEDIAN_SQL = STAGES_CTE + (
     "SELECT feed, rec_no, platform, engagement_score, platform_median, engagement_class "
     "FROM labelled"
 )
-PLATFORM_LABEL_SUMMARY_SQL = _STAGES + """
+PLATFORM_LABEL_SUMMARY_SQL = STAGES_CTE + """
 SELECT platform, any_value(platform_median)::DOUBLE AS median_score,
   count(*) FILTER (WHERE engagement_class = 0)::BIGINT AS n_low,
   count(*) FILTER (WHERE engagement_class = 1)::BIGINT AS n_high
 FROM labelled GROUP BY platform ORDER BY platform
 """
-CLEANING_FUNNEL_SQL = _STAGES + """
+CLEANING_FUNNEL_SQL = STAGES_CTE + """
 , per_feed AS (
   SELECT m.feed, m.n_raw, coalesce(z.n, 0) AS n_nonzero, coalesce(t.n, 0) AS n_trimmed
   FROM (SELECT feed, count(*) AS n_raw FROM mapped GROUP BY feed) m
@@ -199,8 +199,8 @@ FROM per_feed
 UNION ALL
 SELECT 'all', sum(n_raw)::BIGINT, sum(n_nonzero)::BIGINT, sum(n_trimmed)::BIGINT FROM per_feed
 """
-BUILD_POST_TABLE_SQL = _STAGES + f"SELECT {_POST_COLUMNS}, engagement_class FROM labelled"
-VALUE_COUNTS_SQL = _STAGES + """
+BUILD_POST_TABLE_SQL = STAGES_CTE + f"SELECT {_POST_COLUMNS}, engagement_class FROM labelled"
+VALUE_COUNTS_SQL = STAGES_CTE + """
 , dims AS (
   SELECT 'platform' AS dimension, platform AS value FROM labelled
   UNION ALL SELECT 'engagement_class', CAST(engagement_class AS VARCHAR) FROM labelled
@@ -209,7 +209,7 @@ SELECT dimension, value, count(*)::BIGINT AS n,
   count(*) / (SELECT count(*) FROM labelled)::DOUBLE AS share
 FROM dims GROUP BY dimension, value
 """
-CLASS_CROSSTAB_SQL = _STAGES + """
+CLASS_CROSSTAB_SQL = STAGES_CTE + """
 SELECT platform,
   count(*) FILTER (WHERE engagement_class = 0)::BIGINT AS class_0,
   count(*) FILTER (WHERE engagement_class = 1)::BIGINT AS class_1
