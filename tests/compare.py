@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -20,18 +21,25 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item())
     return v
 
 
