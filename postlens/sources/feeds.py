@@ -70,22 +70,27 @@ def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_feed(spark, f"{base}/{t}.parquet", t) for t in FEED_TABLES}
 
 
+def _normal_header(name: str) -> str:
+    return name.strip().lower().replace(" ", "_")
+
+
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     table: str,
     sep: str = ",",
     encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Read a headed delimited export as text and project it to ``table``'s schema.
+    """Read headed delimited exports as text and project them to ``table``'s schema.
 
     Columns are matched by header name, never by position, so an export with
-    reordered or extra columns reads correctly.  A declared column that the
-    export lacks becomes null.  Export headers are matched case-sensitively
-    after replacing spaces with underscores and lower-casing (``Post Hour``
-    becomes ``post_hour``).  ``rec_no`` is taken from the file when present;
-    otherwise it is a content hash of the file name and the row's cells,
-    made unique by numbering identical rows, so reruns give the same keys.
+    reordered or extra columns reads correctly; a declared column the export
+    lacks becomes null.  Headers are compared after trimming, lower-casing
+    and replacing spaces with underscores (``Post Hour`` -> ``post_hour``).
+    ``rec_no`` is taken from the file when present; otherwise it is a hash
+    of the file name and the row's cells, made unique by numbering identical
+    rows, so reruns give the same keys.  All files read together must share
+    one header (see ``read_trending_folder`` for mixed folders).
     """
     raw = (
         spark.read.option("header", True)
@@ -96,23 +101,75 @@ def read_delimited(
         .option("inferSchema", False)
         .csv(path)
     )
-    renamed = raw.toDF(*[c.strip().lower().replace(" ", "_") for c in raw.columns])
+    names = [_normal_header(c) for c in raw.columns]
+    renamed = raw.select(
+        *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)],
+        F.col("_metadata.file_name").alias("_file"),
+    )
     schema = FEED_SCHEMAS[table]
-    if "rec_no" in renamed.columns:
+    if "rec_no" in names:
         keyed = renamed.withColumn("rec_no", F.col("rec_no").try_cast("long"))
     else:
-        content = F.xxhash64(F.col("_metadata.file_name"), *[F.col(c) for c in renamed.columns])
+        content = F.xxhash64(F.col("_file"), *[F.col(n) for n in names])
         copies = Window.partitionBy("_content").orderBy(F.col("_content"))
         keyed = (
             renamed.withColumn("_content", content)
             .withColumn("_copy", F.row_number().over(copies))
             .withColumn("rec_no", F.xxhash64("_content", "_copy"))
         )
-    renamed = keyed
     cols = [F.col("rec_no")]
     for field in schema.fields[1:]:
-        if field.name in renamed.columns:
+        if field.name == "src_file" and "src_file" not in names:
+            cols.append(F.col("_file").alias("src_file"))
+        elif field.name in names:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return renamed.select(*cols)
+    return keyed.select(*cols)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """File paths directly inside ``folder`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(path) if st.isFile())
+
+
+def read_trending_folder(
+    spark: SparkSession, folder: str, suffix: str = "videos.csv", encoding: str = "ISO-8859-1"
+) -> tuple[DataFrame, DataFrame]:
+    """Read every trending export of a folder; returns (rows, file report).
+
+    Files whose name does not end with ``suffix`` are ignored; a file whose
+    header cannot be read or lacks a views column is skipped.  Files are
+    grouped by header and each group is one scan, so columns are always
+    matched by name.  Fails when no file is readable.  The report has one
+    row per file: src_file, status ('read', 'skipped', 'ignored'), reason.
+    """
+    report, groups = [], {}
+    for path in list_files(spark, folder):
+        name = path.rsplit("/", 1)[-1]
+        if not name.endswith(suffix):
+            report.append((name, "ignored", "not a video list"))
+            continue
+        try:
+            header = tuple(_normal_header(c) for c in spark.read.option("header", True)
+                           .option("encoding", encoding).csv(path).columns)
+        except Exception as exc:
+            report.append((name, "skipped", f"unreadable: {type(exc).__name__}"))
+            continue
+        if "views" not in header:
+            report.append((name, "skipped", "no views column"))
+            continue
+        groups.setdefault(header, []).append(path)
+        report.append((name, "read", ""))
+    if not groups:
+        raise ValueError(f"no readable trending file in {folder}")
+    frames = [read_delimited(spark, paths, "yt_trending", ",", encoding) for paths in groups.values()]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    files = spark.createDataFrame(report, "src_file string, status string, reason string")
+    return rows, files

@@ -56,3 +56,15 @@ def test_post_table_has_no_nulls(spark, sf001):
     pt = C.build_post_table(spark, sf001)
     nulls = pt.select([F.count_if(F.col(c).isNull()).alias(c) for c in pt.columns]).first()
     assert all(v == 0 for v in nulls.asDict().values())
+
+
+@pytest.fixture(scope="session")
+def odd(sf001) -> str:
+    return sf001.replace("sf0.001", "odd")
+
+
+@pytest.mark.parametrize(
+    "job", ["feed_cell_quality", "trending_file_report", "union_feeds", "build_post_table", "cleaning_funnel"]
+)
+def test_job_matches_sql_on_odd_rows(spark, odd, job):
+    assert_same_rows(getattr(C, job)(spark, odd), CLEANING_SQL[job], odd)
