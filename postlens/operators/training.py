@@ -107,14 +107,21 @@ def fit_and_evaluate(name: str, train: DataFrame, test: DataFrame, keys: list[st
     return model, held, fitted, time.time() - start
 
 
-def cross_validate(name: str, rows: DataFrame, keys: list[str], k: int, parallelism: int = 5) -> list[dict]:
-    """One result per fold: fit on the other folds, score the held-out fold."""
-    def one(fold: int) -> dict:
+def cross_validate(names: list[str], rows: DataFrame, keys: list[str], k: int,
+                   parallelism: int = 10) -> list[dict]:
+    """One result per classifier and fold: fit on the other folds, score the held-out one.
+
+    All (classifier, fold) fits are submitted to one pool, so small Spark jobs
+    of different fits interleave and keep the executors busy.
+    """
+    def one(task: tuple[str, int]) -> dict:
+        name, fold = task
         train = rows.filter(F.col("fold") != fold)
         test = rows.filter(F.col("fold") == fold)
         _, held, fitted, secs = fit_and_evaluate(name, train, test, keys)
         return {"model": name, "fold": fold, "n_held_out": held.n, "f1": held.f1,
                 "accuracy": held.accuracy, "auc": held.auc, "train_f1": fitted.f1, "seconds": secs}
 
+    tasks = [(name, fold) for name in names for fold in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, range(k)))
+        return list(pool.map(one, tasks))

@@ -80,9 +80,7 @@ def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, folder)}/cv"
     if not _exists(f"{path}/_SUCCESS"):
         rows = _train(spark, folder)
-        results = []
-        for name in TR.MODEL_NAMES:
-            results += TR.cross_validate(name, rows, KEYS, FOLDS)
+        results = TR.cross_validate(TR.MODEL_NAMES, rows, KEYS, FOLDS)
         spark.createDataFrame(results, CV_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -41,3 +41,14 @@ def test_bucketed_running_totals_match_direct(spark):
     direct = running_totals(counts, ["g"], "v", ["w"], buckets=1).select("g", "v", "position", "cum_w")
     bucketed = running_totals(counts, ["g"], "v", ["w"], buckets=16).select("g", "v", "position", "cum_w")
     assert direct.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(direct).count() == 0
+
+
+def test_bucketed_row_ranks_with_ties_match_direct(spark):
+    from postlens.operators.ranking import running_totals
+
+    rows = [(g, float(k % 5), f"f{k % 3}", k) for g in ("a", "b") for k in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, feed string, rec_no long")
+    cols = ["g", "feed", "rec_no", "position"]
+    direct = running_totals(df, ["g"], "v", tiebreak_cols=["feed", "rec_no"], buckets=1).select(*cols)
+    bucketed = running_totals(df, ["g"], "v", tiebreak_cols=["feed", "rec_no"], buckets=32).select(*cols)
+    assert direct.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(direct).count() == 0
