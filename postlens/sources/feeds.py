@@ -80,6 +80,7 @@ def read_delimited(
     table: str,
     sep: str = ",",
     encoding: str = "UTF-8",
+    keep_path: bool = False,
 ) -> DataFrame:
     """Read headed delimited exports as text and project them to ``table``'s schema.
 
@@ -90,7 +91,8 @@ def read_delimited(
     ``rec_no`` is taken from the file when present; otherwise it is a hash
     of the file name and the row's cells, made unique by numbering identical
     rows, so reruns give the same keys.  All files read together must share
-    one header (see ``read_trending_folder`` for mixed folders).
+    one header (see ``read_trending_folder`` for mixed folders).  With
+    ``keep_path`` the source file path is kept as ``_path``.
     """
     raw = (
         spark.read.option("header", True)
@@ -105,6 +107,7 @@ def read_delimited(
     renamed = raw.select(
         *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)],
         F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_path"),
     )
     schema = FEED_SCHEMAS[table]
     if "rec_no" in names:
@@ -125,16 +128,23 @@ def read_delimited(
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    if keep_path:
+        cols.append(F.col("_path"))
     return keyed.select(*cols)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """File paths directly inside ``folder`` (any Hadoop file system)."""
+    """Entries directly inside ``folder`` (any Hadoop file system).
+
+    An entry is a file or a folder written as one dataset (such as Spark's
+    own CSV output); hidden entries (``_`` or ``.`` prefix) are left out.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
-    return sorted(str(st.getPath().toString()) for st in fs.listStatus(path) if st.isFile())
+    names = [str(st.getPath().toString()) for st in fs.listStatus(path)]
+    return sorted(n for n in names if not n.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
 def read_trending_folder(
@@ -167,9 +177,19 @@ def read_trending_folder(
         report.append((name, "read", ""))
     if not groups:
         raise ValueError(f"no readable trending file in {folder}")
-    frames = [read_delimited(spark, paths, "yt_trending", ",", encoding) for paths in groups.values()]
+    frames = [read_delimited(spark, paths, "yt_trending", ",", encoding, keep_path=True)
+              for paths in groups.values()]
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
+    # The source file is the folder entry a row came from (a file, or a
+    # folder of part files written as one export).
+    source = F.lit(None).cast("string")
+    for paths in groups.values():
+        for p in paths:
+            name = p.rsplit("/", 1)[-1]
+            inside = F.col("_path").endswith("/" + name) | F.col("_path").contains("/" + name + "/")
+            source = F.when(inside, F.lit(name)).otherwise(source)
+    rows = rows.withColumn("src_file", source).drop("_path")
     files = spark.createDataFrame(report, "src_file string, status string, reason string")
     return rows, files
