@@ -90,7 +90,8 @@ def read_delimited(
     and replacing spaces with underscores (``Post Hour`` -> ``post_hour``).
     ``rec_no`` is taken from the file when present; otherwise it is a hash
     of the file name and the row's cells, made unique by numbering identical
-    rows, so reruns give the same keys.  All files read together must share
+    rows within each input split, so reruns over the same files give the
+    same keys.  All files read together must share
     one header (see ``read_trending_folder`` for mixed folders).  With
     ``keep_path`` the source file path is kept as ``_path``.
     """
@@ -113,12 +114,15 @@ def read_delimited(
     if "rec_no" in names:
         keyed = renamed.withColumn("rec_no", F.col("rec_no").try_cast("long"))
     else:
+        # Identical rows are numbered within each input split, so a row
+        # repeated many times is spread over the splits it came in.
         content = F.xxhash64(F.col("_file"), *[F.col(n) for n in names])
-        copies = Window.partitionBy("_content").orderBy(F.col("_content"))
+        copies = Window.partitionBy("_content", "_split").orderBy(F.col("_content"))
         keyed = (
             renamed.withColumn("_content", content)
+            .withColumn("_split", F.spark_partition_id())
             .withColumn("_copy", F.row_number().over(copies))
-            .withColumn("rec_no", F.xxhash64("_content", "_copy"))
+            .withColumn("rec_no", F.xxhash64("_content", "_split", "_copy"))
         )
     cols = [F.col("rec_no")]
     for field in schema.fields[1:]:

@@ -47,3 +47,16 @@ def test_trending_folder_groups_headers_and_skips(spark, tmp_path):
     assert set(mapped) == {100, 200}
     assert mapped[100]["hashtag_count"] == 2 and mapped[100]["post_hour"] == 19
     assert mapped[200]["total_likes"] == 7 and mapped[200]["post_hour"] == 4 and mapped[200]["hashtag_count"] == 0
+
+
+def test_keyless_export_numbers_repeated_rows(spark, tmp_path):
+    # Invented rows: the same TikTok row three times and one other row, no record numbers.
+    path = str(tmp_path / "tt.csv")
+    row = "claim,1,10,text,verified,active,100,5,1,0,2\n"
+    _write(path, "claim_status,video_id,video_duration_sec,video_transcription_text,verified_status,"
+                 "author_ban_status,video_view_count,video_like_count,video_share_count,"
+                 "video_download_count,video_comment_count\n" + row * 3 + row.replace("100", "200"))
+    df = read_delimited(spark, path, "tiktok_videos")
+    assert df.count() == 4 and df.select("rec_no").distinct().count() == 4
+    again = read_delimited(spark, path, "tiktok_videos")
+    assert sorted(r["rec_no"] for r in df.collect()) == sorted(r["rec_no"] for r in again.collect())

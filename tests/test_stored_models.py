@@ -52,3 +52,15 @@ def test_bucketed_row_ranks_with_ties_match_direct(spark):
     direct = running_totals(df, ["g"], "v", tiebreak_cols=["feed", "rec_no"], buckets=1).select(*cols)
     bucketed = running_totals(df, ["g"], "v", tiebreak_cols=["feed", "rec_no"], buckets=32).select(*cols)
     assert direct.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(direct).count() == 0
+
+
+def test_ranks_with_hot_values_match_direct(spark):
+    from postlens.operators.ranking import ranks_with_ties, running_totals
+
+    # One value holds about a third of the rows.
+    rows = [("a", 0.0 if k % 3 == 0 else float(k % 7), f"f{k % 2}", k) for k in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v double, feed string, rec_no long")
+    cols = ["g", "feed", "rec_no", "position"]
+    direct = running_totals(df, ["g"], "v", tiebreak_cols=["feed", "rec_no"], buckets=1).select(*cols)
+    split = ranks_with_ties(df, ["g"], "v", ["feed", "rec_no"]).select(*cols)
+    assert sorted(direct.collect()) == sorted(split.collect())
