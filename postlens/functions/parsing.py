@@ -38,6 +38,17 @@ def trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _plain_integer(c: Column) -> Column:
+    """The cell as a BIGINT when it is written as a plain integer, else null.
+
+    Spark's string-to-integer cast accepts an optional sign and digits with
+    surrounding white space, and rejects fractions, exponents, separators
+    and out-of-range values, which is exactly the integer case of
+    ``parse_int``.
+    """
+    return c.try_cast("long")
+
+
 def parse_int(c: Column, default: int | None = 0) -> Column:
     """Read a text cell as a whole number, truncating toward zero.
 
@@ -57,7 +68,10 @@ def parse_int(c: Column, default: int | None = 0) -> Column:
         (as_double >= F.lit(_LONG_MIN)) & (as_double < F.lit(_LONG_LIMIT)),
         as_double.try_cast("long"),
     )
-    value = F.when(t.rlike(DECIMAL_PATTERN), F.when(plain, from_plain).otherwise(from_exponent))
+    slow = F.when(t.rlike(DECIMAL_PATTERN), F.when(plain, from_plain).otherwise(from_exponent))
+    # Most cells are plain integers: a direct cast reads them without any
+    # pattern matching, and only the rest take the slow path.
+    value = F.coalesce(_plain_integer(c), slow)
     if default is None:
         return value
     return F.coalesce(value, F.lit(default).cast("long"))
