@@ -123,7 +123,7 @@ def refit(spark: SparkSession, folder: str, name: str, numeric: list[str] = NUME
     return PipelineModel.load(path)
 
 
-def _fit_job(name: str):
+def _fit_job(name: str, job_name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         model = refit(spark, folder, name)
         test = _test(spark, folder)
@@ -134,16 +134,16 @@ def _fit_job(name: str):
             row, "model string, n_train bigint, n_test bigint, f1 double, accuracy double, auc double"
         )
 
-    job.__name__ = f"fit_{name}"
+    job.__name__ = job_name
     job.__doc__ = f"Fit the {name.replace('_', ' ')} preset on the training split; held-out metrics."
     return job
 
 
-fit_logistic = _fit_job("logistic_regression")
-fit_random_forest = _fit_job("random_forest")
-fit_boosted = _fit_job("gradient_boosting")
-fit_boosted_subsampled = _fit_job("boosted_subsampled")
-fit_boosted_deep = _fit_job("boosted_deep")
+fit_logistic = _fit_job("logistic_regression", "fit_logistic")
+fit_random_forest = _fit_job("random_forest", "fit_random_forest")
+fit_boosted = _fit_job("gradient_boosting", "fit_boosted")
+fit_boosted_subsampled = _fit_job("boosted_subsampled", "fit_boosted_subsampled")
+fit_boosted_deep = _fit_job("boosted_deep", "fit_boosted_deep")
 
 
 def refit_and_predict(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
