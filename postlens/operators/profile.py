@@ -157,3 +157,32 @@ def approx_outlier_caps(nonzero: DataFrame, accuracy: int = APPROX_ACCURACY) ->
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("engagement_score", 0.999, accuracy).cast("bigint").alias("approx_cap"),
     )
+
+
+def engagement_by_hour(posts: DataFrame) -> DataFrame:
+    """Per platform and posting hour: posts, HIGH posts and the HIGH share."""
+    return posts.groupBy("platform", "post_hour").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("engagement_class") == 1).cast("bigint").alias("n_high"),
+    ).withColumn("high_share", F.col("n_high") / F.col("n_posts"))
+
+
+def channel_concentration(trending: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` channels of each trending source file by rows, with their share.
+
+    Rows are counted per (file, channel) with partial aggregation, so a
+    channel holding a large share of a file costs one row per task before the
+    shuffle; ranking runs over the per-file channel counts only.  Ties in
+    rows go to the channel name in code-point order.
+    """
+    from pyspark.sql import Window
+
+    counts = trending.filter(F.col("channel_title").isNotNull()).groupBy("src_file", "channel_title").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    totals = trending.groupBy("src_file").agg(F.count(F.lit(1)).alias("_file_rows"))
+    w = Window.partitionBy("src_file").orderBy(F.desc("n_rows"), F.asc("channel_title"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
+    return ranked.join(totals, "src_file").select(
+        "src_file", "rank", "channel_title", "n_rows", (F.col("n_rows") / F.col("_file_rows")).alias("share")
+    )

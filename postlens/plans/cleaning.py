@@ -178,3 +178,13 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def class_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Platform x engagement class counts, empty cells 0."""
     return A.class_crosstab(build_post_table(spark, folder))
+
+
+def engagement_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of HIGH posts per platform and posting hour, for a best-time-to-post view."""
+    return A.engagement_by_hour(build_post_table(spark, folder))
+
+
+def channel_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The three channels holding most rows of each trending source file, with shares."""
+    return A.channel_concentration(_feed(spark, folder, "yt_trending"))

@@ -252,6 +252,28 @@ FEED_CELL_QUALITY_SQL = " UNION ALL ".join(
     ]
 )
 
+ENGAGEMENT_BY_HOUR_SQL = STAGES_CTE + """
+SELECT platform, post_hour, count(*)::BIGINT AS n_posts,
+  count(*) FILTER (WHERE engagement_class = 1)::BIGINT AS n_high,
+  count(*) FILTER (WHERE engagement_class = 1) / count(*)::DOUBLE AS high_share
+FROM labelled GROUP BY platform, post_hour
+"""
+
+CHANNEL_CONCENTRATION_SQL = """
+WITH counts AS (
+  SELECT src_file, channel_title, count(*) AS n_rows FROM yt_trending
+  WHERE channel_title IS NOT NULL GROUP BY src_file, channel_title
+),
+totals AS (SELECT src_file, count(*) AS file_rows FROM yt_trending GROUP BY src_file),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY n_rows DESC, channel_title) AS rank
+  FROM counts
+)
+SELECT r.src_file, CAST(r.rank AS INTEGER) AS rank, r.channel_title, r.n_rows::BIGINT AS n_rows,
+  r.n_rows / t.file_rows::DOUBLE AS share
+FROM ranked r JOIN totals t USING (src_file) WHERE r.rank <= 3
+"""
+
 # Statement per job name.
 CLEANING_SQL = {
     "normalise_facebook": NORMALISE_FACEBOOK_SQL,
@@ -270,4 +292,6 @@ CLEANING_SQL = {
     "build_post_table": BUILD_POST_TABLE_SQL,
     "value_counts": VALUE_COUNTS_SQL,
     "class_crosstab": CLASS_CROSSTAB_SQL,
+    "engagement_by_hour": ENGAGEMENT_BY_HOUR_SQL,
+    "channel_concentration": CHANNEL_CONCENTRATION_SQL,
 }

@@ -26,6 +26,8 @@ JOBS = [
     "build_post_table",
     "value_counts",
     "class_crosstab",
+    "engagement_by_hour",
+    "channel_concentration",
 ]
 
 
