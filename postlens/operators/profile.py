@@ -186,3 +186,38 @@ def channel_concentration(trending: DataFrame, top: int = 3) -> DataFrame:
     return ranked.join(totals, "src_file").select(
         "src_file", "rank", "channel_title", "n_rows", (F.col("n_rows") / F.col("_file_rows")).alias("share")
     )
+
+
+def trending_video_lifetime(trending: DataFrame, suffix: str = "videos.csv") -> DataFrame:
+    """Per trending video: rows, days and countries on the lists, and view growth.
+
+    Only video-list files count (name ending with ``suffix``).  The trending
+    date is written yy.dd.mm; first and last appearance are the earliest and
+    latest dated rows (ties by source file, then record number), and growth
+    is the parsed view count at the last appearance minus the first.  One
+    partially aggregated pass keyed by video.
+    """
+    from postlens.functions.parsing import parse_int
+
+    rows = trending.filter(F.col("src_file").endswith(suffix) & F.col("video_id").isNotNull()).select(
+        "video_id", "src_file", "rec_no",
+        F.to_date(F.try_to_timestamp(F.col("trending_date"), F.lit("yy.dd.MM"))).alias("day"),
+        parse_int(F.col("views"), None).alias("views"),
+    )
+    order = F.struct(F.col("day"), F.col("src_file"), F.col("rec_no"))
+    dated = rows.filter(F.col("day").isNotNull())
+    per_video = rows.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("day").alias("n_days"),
+        F.countDistinct("src_file").alias("n_files"),
+    )
+    ends = dated.groupBy("video_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.min_by("views", order).alias("first_views"),
+        F.max_by("views", order).alias("last_views"),
+    )
+    return per_video.join(ends, "video_id", "left").select(
+        "video_id", "n_rows", "n_days", "n_files", "first_day", "last_day", "first_views", "last_views",
+        (F.col("last_views") - F.col("first_views")).alias("view_growth"),
+    )

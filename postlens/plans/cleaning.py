@@ -188,3 +188,8 @@ def engagement_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def channel_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The three channels holding most rows of each trending source file, with shares."""
     return A.channel_concentration(_feed(spark, folder, "yt_trending"))
+
+
+def trending_video_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trending video: days and countries on the lists and view growth."""
+    return A.trending_video_lifetime(_feed(spark, folder, "yt_trending"))

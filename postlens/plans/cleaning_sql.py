@@ -274,6 +274,34 @@ SELECT r.src_file, CAST(r.rank AS INTEGER) AS rank, r.channel_title, r.n_rows::B
 FROM ranked r JOIN totals t USING (src_file) WHERE r.rank <= 3
 """
 
+TRENDING_VIDEO_LIFETIME_SQL = f"""
+WITH rows AS (
+  SELECT video_id, src_file, rec_no,
+    CAST(try_strptime(trending_date, '%y.%d.%m') AS DATE) AS day,
+    {_int('views', None)} AS views
+  FROM yt_trending WHERE suffix(src_file, 'videos.csv') AND video_id IS NOT NULL
+),
+per_video AS (
+  SELECT video_id, count(*)::BIGINT AS n_rows, count(DISTINCT day)::BIGINT AS n_days,
+    count(DISTINCT src_file)::BIGINT AS n_files
+  FROM rows GROUP BY video_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY day, src_file, rec_no) AS up,
+    row_number() OVER (PARTITION BY video_id ORDER BY day DESC, src_file DESC, rec_no DESC) AS down
+  FROM rows WHERE day IS NOT NULL
+),
+ends AS (
+  SELECT video_id, min(day) AS first_day, max(day) AS last_day,
+    max(CASE WHEN up = 1 THEN views END) AS first_views,
+    max(CASE WHEN down = 1 THEN views END) AS last_views
+  FROM ranked GROUP BY video_id
+)
+SELECT p.video_id, p.n_rows, p.n_days, p.n_files, e.first_day, e.last_day, e.first_views, e.last_views,
+  e.last_views - e.first_views AS view_growth
+FROM per_video p LEFT JOIN ends e USING (video_id)
+"""
+
 # Statement per job name.
 CLEANING_SQL = {
     "normalise_facebook": NORMALISE_FACEBOOK_SQL,
@@ -294,4 +322,5 @@ CLEANING_SQL = {
     "class_crosstab": CLASS_CROSSTAB_SQL,
     "engagement_by_hour": ENGAGEMENT_BY_HOUR_SQL,
     "channel_concentration": CHANNEL_CONCENTRATION_SQL,
+    "trending_video_lifetime": TRENDING_VIDEO_LIFETIME_SQL,
 }

@@ -28,6 +28,8 @@ def _norm(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None

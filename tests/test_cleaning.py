@@ -28,6 +28,7 @@ JOBS = [
     "class_crosstab",
     "engagement_by_hour",
     "channel_concentration",
+    "trending_video_lifetime",
 ]
 
 
