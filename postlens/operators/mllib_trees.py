@@ -14,24 +14,23 @@ attributions are on the probability scale.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from postlens.operators.trees import MAX_MODEL_NODES, Ensemble, Node, Tree
 
 
-def _classifier_stage_dir(pipeline_path: str) -> str:
-    stages = os.path.join(pipeline_path.replace("file:", ""), "stages")
-    names = sorted(os.listdir(stages))
-    return os.path.join(stages, names[-1])
+def _classifier_stage_dir(spark: SparkSession, pipeline_path: str) -> str:
+    """Folder of the last stage (the classifier) of a saved pipeline."""
+    from postlens.sources.feeds import list_files
+
+    return list_files(spark, f"{pipeline_path.rstrip('/')}/stages")[-1]
 
 
 def ensemble_from_saved(spark: SparkSession, pipeline_path: str, model, feature_names: list[str],
                         name: str = "trained") -> Ensemble:
     """The classifier stage of a saved pipeline as an Ensemble over ``feature_names``."""
-    data = os.path.join(_classifier_stage_dir(pipeline_path), "data")
+    data = f"{_classifier_stage_dir(spark, pipeline_path)}/data"
     nodes = spark.read.parquet(data).select("treeID", "nodeData.*")
     rows = nodes.limit(MAX_MODEL_NODES + 1).collect()
     if len(rows) > MAX_MODEL_NODES:

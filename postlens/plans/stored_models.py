@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from postlens.operators import metrics as M
 from postlens.operators.trees import MODEL_ORDER, read_ensembles, score_with_ensembles
 from postlens.plans.features import feature_table
+from postlens.session import path_exists
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored tree-ensemble node table of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/model_trees.parquet")
+    """The stored tree-ensemble node table of ``folder``; a clear error when absent."""
+    path = f"{folder.rstrip('/')}/model_trees.parquet"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no stored model table at {path}")
+    return spark.read.parquet(path)
 
 
 def scored_posts(spark: SparkSession, folder: str, with_platform: bool = False) -> DataFrame:

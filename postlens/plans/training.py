@@ -25,7 +25,7 @@ from postlens.operators import training as TR
 from postlens.operators.features import CATEGORICAL, FEATURES, NUMERIC, TARGET, VIEW_FEATURES
 from postlens.operators.preprocess import PREFIX
 from postlens.plans.features import PERMUTATION_SAMPLE, SEED, feature_table
-from postlens.session import shared_dir
+from postlens.session import path_exists, shared_dir
 
 KEYS = ["feed", "rec_no"]
 FOLDS = 5
@@ -40,9 +40,8 @@ CV_SCHEMA = T.StructType([
 ])
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "")
-    return os.path.exists(local)
+def _exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path)
 
 
 def run_folder(spark: SparkSession, folder: str) -> str:
@@ -55,7 +54,7 @@ def prepared_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Features of every post with ``split`` (80/20) and, for training rows, ``fold``."""
     path = f"{run_folder(spark, folder)}/rows"
     with _LOCK:
-        if not _exists(f"{path}/_SUCCESS"):
+        if not _exists(spark, f"{path}/_SUCCESS"):
             try:
                 feats = feature_table(spark, folder)
             except Exception as exc:
@@ -78,7 +77,7 @@ def _test(spark, folder):
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Per classifier and fold: held-out F1, accuracy, AUC, training F1 and seconds."""
     path = f"{run_folder(spark, folder)}/cv"
-    if not _exists(f"{path}/_SUCCESS"):
+    if not _exists(spark, f"{path}/_SUCCESS"):
         rows = _train(spark, folder)
         results = TR.cross_validate(TR.MODEL_NAMES, rows, KEYS, FOLDS)
         spark.createDataFrame(results, CV_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
@@ -116,7 +115,7 @@ def refit(spark: SparkSession, folder: str, name: str, numeric: list[str] = NUME
           tag: str | None = None) -> PipelineModel:
     """The classifier fitted on all training rows, saved once and reloaded after."""
     path = f"{run_folder(spark, folder)}/models/{tag or name}"
-    if not _exists(f"{path}/metadata"):
+    if not _exists(spark, f"{path}/metadata"):
         train = _train(spark, folder)
         model = TR.pipeline(name, train.count(), numeric).fit(train)
         model.write().overwrite().save(path)
@@ -209,10 +208,10 @@ def batch_score_saved_model(spark: SparkSession, folder: str, model_path: str |
     Without ``model_path`` the run's saved winner is used (trained first when
     the run has none yet); a given path that holds no model is an error.
     """
-    if model_path is not None and not _exists(f"{model_path}/metadata"):
+    if model_path is not None and not _exists(spark, f"{model_path}/metadata"):
         raise FileNotFoundError(f"no saved model at {model_path}; run train_compare_models first")
     path = model_path or saved_model_path(spark, folder)
-    if not _exists(f"{path}/metadata"):
+    if not _exists(spark, f"{path}/metadata"):
         train_compare_models(spark, folder)
     model = PipelineModel.load(path)
     return TR.predict(model, feature_table(spark, folder), KEYS).select(*KEYS, "p_high", "prediction")

@@ -39,3 +39,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
