@@ -207,14 +207,22 @@ def trending_file_status(trending: DataFrame) -> DataFrame:
     return per_file.select("src_file", "n_rows", status.alias("status"))
 
 
+# Most readable source files whose names are broadcast to the trending scan.
+MAX_BROADCAST_FILES = 100_000
+
+
 def readable_trending_rows(trending: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Rows of trending files whose status is 'read'.
 
-    The file status table has one row per source file, so the semi-join is
-    planned as a broadcast by adaptive execution from its measured size.
+    The file status table has one row per source file.  It is counted
+    first; up to ``MAX_BROADCAST_FILES`` files it is broadcast, so a file
+    holding a large share of the rows never meets a shuffle; beyond that
+    the semi-join is left to the planner.
     """
     status = trending_file_status(trending) if status is None else status
     read = status.filter(F.col("status") == "read").select("src_file")
+    if read.count() <= MAX_BROADCAST_FILES:
+        read = F.broadcast(read)
     return trending.join(read, "src_file", "left_semi")
 
 
