@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from postlens.operators import labels as L
 from postlens.operators import normalise as N
 from postlens.operators import profile as A
-from postlens.session import new_output_dir
-from postlens.sources.feeds import read_feed, read_feeds
+from postlens.session import derived_path
+from postlens.sources.feeds import FEED_TABLES, read_feed, read_feeds
 from postlens.sources.posts import read_post_table, write_post_table
 
 
@@ -160,14 +160,20 @@ def approx_outlier_caps(spark: SparkSession, folder: str) -> DataFrame:
 def build_post_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The labelled post table, written partitioned by platform and read back.
 
-    ``output`` defaults to a fresh folder under the session's shared folder
-    (``spark.checkpoint.dir``).  Reading the written table back cuts the
-    lineage, so later jobs do not recompute the per-platform statistics.
+    With ``output`` the table is written there.  Without it, it is written
+    once per version of the input feeds under the session's shared folder
+    (``spark.checkpoint.dir``) and later calls read that copy.  Reading the
+    written table back cuts the lineage, so later jobs do not recompute the
+    per-platform statistics.
     """
-    st = cleaning_stages(spark, folder)
-    path = output or new_output_dir(spark, "post_table")
-    write_post_table(L.conform_post_table(st.labelled), path)
-    return read_post_table(spark, path)
+    def build(path: str) -> None:
+        write_post_table(L.conform_post_table(cleaning_stages(spark, folder).labelled), path)
+
+    if output is not None:
+        build(output)
+        return read_post_table(spark, output)
+    inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in FEED_TABLES]
+    return read_post_table(spark, derived_path(spark, "post_table", inputs, build))
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:

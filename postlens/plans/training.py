@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,12 +24,11 @@ from postlens.operators import training as TR
 from postlens.operators.features import CATEGORICAL, FEATURES, NUMERIC, TARGET, VIEW_FEATURES
 from postlens.operators.preprocess import PREFIX
 from postlens.plans.features import PERMUTATION_SAMPLE, SEED, feature_table
-from postlens.session import path_exists, shared_dir
+from postlens.session import list_entries, new_output_dir, path_exists, reuse_or_build, shared_dir
 
 KEYS = ["feed", "rec_no"]
 FOLDS = 5
 TEST_SHARE = 0.2
-_LOCK = threading.Lock()
 
 CV_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("fold", T.IntegerType()),
@@ -52,18 +50,17 @@ def run_folder(spark: SparkSession, folder: str) -> str:
 
 def prepared_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Features of every post with ``split`` (80/20) and, for training rows, ``fold``."""
-    path = f"{run_folder(spark, folder)}/rows"
-    with _LOCK:
-        if not _exists(spark, f"{path}/_SUCCESS"):
-            try:
-                feats = feature_table(spark, folder)
-            except Exception as exc:
-                raise FileNotFoundError(f"cannot build the post table from {folder}: {exc}") from exc
-            split = S.stratified_split(feats, test_share=TEST_SHARE, seed=SEED)
-            train = S.stratified_folds(split.filter(F.col("split") == "train"), k=FOLDS, seed=SEED)
-            test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-            train.unionByName(test).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    def build(path: str) -> None:
+        try:
+            feats = feature_table(spark, folder)
+        except Exception as exc:
+            raise FileNotFoundError(f"cannot build the post table from {folder}: {exc}") from exc
+        split = S.stratified_split(feats, test_share=TEST_SHARE, seed=SEED)
+        train = S.stratified_folds(split.filter(F.col("split") == "train"), k=FOLDS, seed=SEED)
+        test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
+        train.unionByName(test).write.parquet(path)
+
+    return spark.read.parquet(reuse_or_build(spark, f"{run_folder(spark, folder)}/rows", build))
 
 
 def _train(spark, folder):
@@ -76,12 +73,11 @@ def _test(spark, folder):
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Per classifier and fold: held-out F1, accuracy, AUC, training F1 and seconds."""
-    path = f"{run_folder(spark, folder)}/cv"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        rows = _train(spark, folder)
-        results = TR.cross_validate(TR.MODEL_NAMES, rows, KEYS, FOLDS)
-        spark.createDataFrame(results, CV_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    def build(path: str) -> None:
+        results = TR.cross_validate(TR.MODEL_NAMES, _train(spark, folder), KEYS, FOLDS)
+        spark.createDataFrame(results, CV_SCHEMA).coalesce(1).write.parquet(path)
+
+    return spark.read.parquet(reuse_or_build(spark, f"{run_folder(spark, folder)}/cv", build))
 
 
 def summarise_cv(cv: DataFrame) -> DataFrame:
@@ -111,15 +107,23 @@ def best_model_name(spark: SparkSession, folder: str) -> str:
     return summary.orderBy(F.desc("cv_f1_mean"), "_o").first()["model"]
 
 
+MODEL_DONE = "metadata/_SUCCESS"
+
+
+def refit_path(spark: SparkSession, folder: str, name: str, numeric: list[str] = NUMERIC,
+               tag: str | None = None) -> str:
+    """Saved pipeline of the classifier fitted on all training rows (fitted once)."""
+    def build(path: str) -> None:
+        train = _train(spark, folder)
+        TR.pipeline(name, train.count(), numeric).fit(train).write().save(path)
+
+    return reuse_or_build(spark, f"{run_folder(spark, folder)}/models/{tag or name}", build, MODEL_DONE)
+
+
 def refit(spark: SparkSession, folder: str, name: str, numeric: list[str] = NUMERIC,
           tag: str | None = None) -> PipelineModel:
     """The classifier fitted on all training rows, saved once and reloaded after."""
-    path = f"{run_folder(spark, folder)}/models/{tag or name}"
-    if not _exists(spark, f"{path}/metadata"):
-        train = _train(spark, folder)
-        model = TR.pipeline(name, train.count(), numeric).fit(train)
-        model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return PipelineModel.load(refit_path(spark, folder, name, numeric, tag))
 
 
 def _fit_job(name: str, job_name: str):
@@ -191,15 +195,19 @@ def train_compare_models(spark: SparkSession, folder: str) -> DataFrame:
         },
     }
     text = json.dumps(results, indent=2)
-    spark.createDataFrame([(text,)], "results string").coalesce(1).write.mode("overwrite").text(
-        f"{run_folder(spark, folder)}/results"
-    )
-    refit(spark, folder, best).write().overwrite().save(f"{run_folder(spark, folder)}/models/best")
+    run = run_folder(spark, folder)
+    reuse_or_build(spark, f"{run}/results",
+                   lambda p: spark.createDataFrame([(text,)], "results string").coalesce(1).write.text(p))
+    reuse_or_build(spark, f"{run}/models/best", lambda p: refit(spark, folder, best).write().save(p), MODEL_DONE)
     return flagged
 
 
-def saved_model_path(spark: SparkSession, folder: str) -> str:
-    return f"{run_folder(spark, folder)}/models/best"
+def saved_model_path(spark: SparkSession, folder: str) -> str | None:
+    """The run's saved winner, or None when the comparison has not saved one."""
+    for entry in list_entries(spark, f"{run_folder(spark, folder)}/models/best"):
+        if _exists(spark, f"{entry}/{MODEL_DONE}"):
+            return entry
+    return None
 
 
 def batch_score_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -211,8 +219,9 @@ def batch_score_saved_model(spark: SparkSession, folder: str, model_path: str |
     if model_path is not None and not _exists(spark, f"{model_path}/metadata"):
         raise FileNotFoundError(f"no saved model at {model_path}; run train_compare_models first")
     path = model_path or saved_model_path(spark, folder)
-    if not _exists(spark, f"{path}/metadata"):
+    if path is None:
         train_compare_models(spark, folder)
+        path = saved_model_path(spark, folder)
     model = PipelineModel.load(path)
     return TR.predict(model, feature_table(spark, folder), KEYS).select(*KEYS, "p_high", "prediction")
 
@@ -292,8 +301,8 @@ def explain_trained_model(spark: SparkSession, folder: str, output: str | None =
     from postlens.operators.treeshap import explode_shap, tree_shap_wide
 
     name = best_model_name(spark, folder)
-    model = refit(spark, folder, name)
-    path = f"{run_folder(spark, folder)}/models/{name}"
+    path = refit_path(spark, folder, name)
+    model = PipelineModel.load(path)
     pre, clf = model.stages[0], model.stages[-1]
     names = pre.feature_names()
     posts = pre.transform(feature_table(spark, folder)).select(
@@ -315,12 +324,10 @@ def explain_trained_model(spark: SparkSession, folder: str, output: str | None =
         ensemble = ensemble_from_saved(spark, path, clf, names)
         wide = tree_shap_wide(posts, [ensemble], names, KEYS)
     long = explode_shap(wide, names, KEYS)
-    out = output or f"{run_folder(spark, folder)}/explain"
+    out = output or new_output_dir(spark, "explain_trained")
     importance = X.rank_features(X.shap_importance(wide, names))
-    importance.orderBy("order").select("feature", "mean_abs_shap").coalesce(1).write.mode("overwrite").json(
-        f"{out}/importance"
+    importance.orderBy("order").select("feature", "mean_abs_shap").coalesce(1).write.json(f"{out}/importance")
+    importance.filter(F.col("rank") <= 5).select("rank", "feature", "mean_abs_shap").coalesce(1).write.json(
+        f"{out}/top_features"
     )
-    importance.filter(F.col("rank") <= 5).select("rank", "feature", "mean_abs_shap").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{out}/top_features")
     return long.select(*KEYS, "feature", "value", "shap", "base")

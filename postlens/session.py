@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,3 +48,66 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the paths, sizes and modification times of input files.
+
+    Tables derived from the inputs are stored under this digest, so a
+    changed or replaced input file leads to a fresh derivation.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(f"{fs.makeQualified(p).toString()}:{summary.getLength()}:{status.getModificationTime()}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
+_BUILD_LOCK = threading.RLock()
+
+
+def list_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Entries directly inside ``folder``, hidden ones (``_``, ``.``) left out."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    names = [str(st.getPath().toString()) for st in fs.listStatus(p)]
+    return sorted(n for n in names if not n.rsplit("/", 1)[-1].startswith(("_", ".")))
+
+
+def reuse_or_build(spark: SparkSession, base: str, build, done: str = "_SUCCESS") -> str:
+    """Path of a complete copy under ``base``, building a new one if there is none.
+
+    Each build writes into a fresh attempt folder ``<base>/<id>``; a copy
+    counts once ``<copy>/<done>`` exists.  Nothing is overwritten or removed,
+    so an interrupted attempt is simply left aside.
+    """
+    with _BUILD_LOCK:
+        for entry in list_entries(spark, base):
+            if path_exists(spark, f"{entry}/{done}"):
+                return entry
+        path = f"{base}/{uuid.uuid4().hex[:12]}"
+        build(path)
+        return path
+
+
+def derived_path(spark: SparkSession, name: str, inputs: list[str], build) -> str:
+    """Path of the table ``name`` derived from ``inputs``, built first if needed.
+
+    The table lives in the shared folder under a digest of the inputs, so
+    every job over the same inputs reuses one written copy.
+    """
+    return reuse_or_build(spark, f"{shared_dir(spark)}/{name}-{input_fingerprint(spark, inputs)}", build)
