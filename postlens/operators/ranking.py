@@ -61,31 +61,34 @@ MAX_LITERAL_GROUPS = 64
 def _with_buckets(
     df: DataFrame, group_cols: list[str], order_col: str, buckets: int
 ) -> DataFrame:
-    """Attach ``_bucket``: order-preserving bucket of ``order_col`` per group.
-
-    Boundaries are approximate quantiles from one partially aggregated pass.
-    For a few groups they are brought to the Spark driver once (one small
-    array per group) and become literals, so every row's bucket is a pure
-    function of its value: reruns and recomputed tasks give the same
-    buckets.  With many groups the boundary table is joined instead.
+    """Attach ``_bucket``: an order-preserving bucket of ``order_col``.
+
+    Boundaries are approximate quantiles from one partially aggregated pass,
+    brought to the Spark driver once and used as literals, so a row's bucket
+    is a pure function of its value: reruns and recomputed tasks give the
+    same buckets.  With a few groups each group gets its own boundaries;
+    with many, one set of boundaries over all rows is shared, so a large
+    group still spreads over every bucket and no row carries an array.
     """
     n_bounds = buckets - 1
     probs = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 8 * buckets)
-    key = _group_key(group_cols) if group_cols else F.lit("")
-    bounds = df.groupBy(key.alias("_key")).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), probs, accuracy).alias("_bounds")
-    )
     value = F.col(order_col).cast("double")
-    rows = bounds.limit(MAX_LITERAL_GROUPS + 1).collect()
-    if len(rows) <= MAX_LITERAL_GROUPS and len(rows) * n_bounds <= MAX_LITERAL_BOUNDS:
-        chosen = F.array(*[F.lit(0.0)] * n_bounds)
-        for r in rows:
-            arr = F.array(*[F.lit(float(v)) for v in (r["_bounds"] or [0.0] * n_bounds)])
-            chosen = F.when(key == r["_key"], arr).otherwise(chosen) if group_cols else arr
-        return _assign_bucket(df, value, chosen, n_bounds)
-    joined = df.withColumn("_key", key).join(bounds, "_key", "left")
-    return _assign_bucket(joined, value, F.col("_bounds"), n_bounds).drop("_key", "_bounds")
+    quantiles = F.percentile_approx(value, probs, accuracy).alias("_bounds")
+
+    def literal(bounds) -> Column:
+        return F.array(*[F.lit(float(v)) for v in (bounds or [0.0] * n_bounds)])
+
+    if group_cols:
+        key = _group_key(group_cols)
+        rows = df.groupBy(key.alias("_key")).agg(quantiles).limit(MAX_LITERAL_GROUPS + 1).collect()
+        if len(rows) <= MAX_LITERAL_GROUPS and len(rows) * n_bounds <= MAX_LITERAL_BOUNDS:
+            chosen = literal(None)
+            for r in rows:
+                chosen = F.when(key == r["_key"], literal(r["_bounds"])).otherwise(chosen)
+            return _assign_bucket(df, value, chosen, n_bounds)
+    overall = df.agg(quantiles).first()["_bounds"]
+    return _assign_bucket(df, value, literal(overall), n_bounds)
 
 
 # Tables up to this many rows take one window per group directly.

@@ -64,3 +64,14 @@ def test_ranks_with_hot_values_match_direct(spark):
     direct = running_totals(df, ["g"], "v", tiebreak_cols=["feed", "rec_no"], buckets=1).select(*cols)
     split = ranks_with_ties(df, ["g"], "v", ["feed", "rec_no"]).select(*cols)
     assert sorted(direct.collect()) == sorted(split.collect())
+
+
+def test_bucketed_ranks_with_many_groups_match_direct(spark):
+    from postlens.operators.ranking import running_totals
+
+    rows = [(f"g{k % 97}", float((k * 7919) % 1000), k) for k in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v double, id long")
+    cols = ["g", "id", "position"]
+    direct = running_totals(df, ["g"], "v", tiebreak_cols=["id"], buckets=1).select(*cols)
+    bucketed = running_totals(df, ["g"], "v", tiebreak_cols=["id"], buckets=16).select(*cols)
+    assert sorted(direct.collect()) == sorted(bucketed.collect())
