@@ -94,29 +94,40 @@ def _is_leaf(n: Node) -> bool:
     return n.feature is None or n.left is None or n.right is None
 
 
-def tree_expression(tree: Tree, value_of) -> Column:
-    """The tree as a nested CASE over feature columns; yields the leaf value.
+def _double_literal(v: float) -> str:
+    """An exact SQL DOUBLE literal for ``v`` (Python's repr round-trips)."""
+    text = repr(float(v))
+    if any(c in text for c in "eEn"):
+        return f"CAST('{text}' AS DOUBLE)"
+    return f"{text}D"
 
-    ``value_of(feature)`` gives the Column of a feature's (unscaled) value.
-    A null feature value follows the right branch.
+
+def tree_sql(tree: Tree, name_of=lambda f: f) -> str:
+    """The tree as a nested SQL CASE over feature columns; yields the leaf value.
+
+    ``name_of(feature)`` gives the column holding a feature's (unscaled)
+    value.  A null feature value follows the right branch.
     """
-    def build(node_id: int) -> Column:
+    def build(node_id: int) -> str:
         n = tree.nodes[node_id]
         if _is_leaf(n):
-            return F.lit(float(n.value or 0.0))
-        go_left = value_of(n.feature).cast("double") <= F.lit(float(n.threshold))
-        return F.when(go_left, build(n.left)).otherwise(build(n.right))
+            return _double_literal(n.value or 0.0)
+        column = f"CAST(`{name_of(n.feature)}` AS DOUBLE)"
+        return (
+            f"CASE WHEN {column} <= {_double_literal(n.threshold)} "
+            f"THEN {build(n.left)} ELSE {build(n.right)} END"
+        )
 
     return build(0)
 
 
-def margin_expression(ensemble: Ensemble, value_of=F.col) -> Column:
-    """Sum of the ensemble's tree outputs (log-odds)."""
-    terms = [tree_expression(t, value_of) for t in ensemble.trees]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def margin_expression(ensemble: Ensemble, name_of=lambda f: f) -> Column:
+    """Sum of the ensemble's tree outputs (log-odds), in tree order.
+
+    The whole ensemble is written as one SQL expression and parsed once, so
+    building the plan costs one call however many nodes the trees have.
+    """
+    return F.expr(" + ".join(f"({tree_sql(t, name_of)})" for t in ensemble.trees))
 
 
 def score_with_ensembles(
