@@ -21,7 +21,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII characters other than letters and digits part words.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCK_WORDS = 32
 
 
@@ -66,7 +67,7 @@ def scan_licenses(docs: DataFrame, keep: list[str], templates: list[Template] =
     Every input row gives one row, repeated rows too.  Null texts count as empty.  The
     text is lower-cased; words are runs of letters, digits and non-ASCII characters.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "")
     texts = [t.text.split() for t in templates]
     vocabulary = sorted({w for t in texts for w in t})
     seen = docs.select(F.explode(F.array_intersect(words, _array(vocabulary, "string"))).alias("word")).groupBy("word").count()

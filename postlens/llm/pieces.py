@@ -59,7 +59,7 @@ class PieceTable:
 
     def learn(self, words: set[str]) -> None:
         """Segment the words that the table lacks; afterwards it holds all of ``words``."""
-        new = words - self.ids.keys()
+        new = {w for w in words if w not in self.ids}
         if len(self.ids) + len(new) > MAX_WORDS:
             self.ids.clear()
             new = words

@@ -4,6 +4,7 @@ import re
 
 from postlens.llm import licenses
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 FILL = " ".join(f"w{i}" for i in range(70))
 TEXTS = [None, "", "GNU General\nPublic, License. MIT license; mit LICENSE", "cc-by cc BY-NC", "license apache", FILL + " apache license " + FILL,
          " ".join(f"w{i}" for i in range(31)) + " gnu general public license " + FILL, "Licensed under the Apache License, Version 2.0.",
@@ -11,7 +12,7 @@ TEXTS = [None, "", "GNU General\nPublic, License. MIT license; mit LICENSE", "cc
 
 
 def plain(text):
-    words = re.findall(licenses.WORD, (text or "").lower())
+    words = re.findall(WORD, (text or "").lower())
     places, labels = [], set()
     for t in licenses.PHRASES:
         w = t.text.split()
@@ -22,7 +23,7 @@ def plain(text):
 
 
 def plain_notices(text, containment=0.8):
-    words = re.findall(licenses.WORD, (text or "").lower())
+    words = re.findall(WORD, (text or "").lower())
     length = licenses.BLOCK_WORDS + max(len(t.text.split()) for t in licenses.PHRASES + licenses.NOTICES) - 1
     blocks = [set(words[i:i + length]) for i in range(0, len(words), licenses.BLOCK_WORDS)]
     return {t.label for t in licenses.NOTICES for b in blocks if len(b & set(t.text.split())) >= containment * len(set(t.text.split()))}
