@@ -77,6 +77,11 @@ def parse_int(c: Column, default: int | None = 0) -> Column:
     return F.coalesce(value, F.lit(default).cast("long"))
 
 
+def parse_small_int(c: Column, default: int) -> Column:
+    """As ``parse_int`` for INT columns: values outside INT give ``default`` too."""
+    return F.coalesce(parse_int(c, None).try_cast("int"), F.lit(default))
+
+
 def cell_kind(c: Column) -> Column:
     """Classify a numeric text cell as 'missing', 'numeric' or 'unparseable'."""
     t = trimmed(c)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.ranking import running_totals
+from postlens.operators.ranking import materialise, running_totals
 
 
 def _f1(tp: Column, fp: Column, fn: Column) -> Column:
@@ -64,7 +64,11 @@ def roc_auc(
     Sum over distinct scores of pos x (negatives below + neg / 2), divided
     by P x N.  Null when a class is absent.
     """
-    counts = score_counts(scored, group_cols, score, actual)
+    return auc_of_counts(materialise(score_counts(scored, group_cols, score, actual), "score-counts"), group_cols, score)
+
+
+def auc_of_counts(counts: DataFrame, group_cols: list[str], score: str) -> DataFrame:
+    """``roc_auc`` from a written table of ``score_counts``."""
     cum = running_totals(counts, group_cols, score, ["neg"])
     per = cum.withColumn("_below", F.col("cum_neg") - F.col("neg"))
     agg = per.groupBy(*group_cols).agg(
@@ -91,7 +95,7 @@ def roc_curve(
     point (threshold null, 0, 0) comes first.  Neighbours are found by an
     equi-join on the point index, so no window spans a whole group.
     """
-    counts = score_counts(scored, group_cols, score, actual).withColumn("_desc", -F.col(score))
+    counts = materialise(score_counts(scored, group_cols, score, actual), "score-counts").withColumn("_desc", -F.col(score))
     cum = running_totals(counts, group_cols, "_desc", ["pos", "neg"]).select(
         *group_cols, F.col(score).alias("threshold"), F.col("position").alias("i"),
         F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
@@ -114,7 +118,7 @@ def roc_curve(
         *group_cols, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("i"),
         F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"), "n_pos", "n_neg",
     )
-    points = kept.withColumn("threshold", F.col("threshold").cast("double")).unionByName(origin)
+    points = materialise(kept.withColumn("threshold", F.col("threshold").cast("double")).unionByName(origin), "roc-points")
     numbered = running_totals(points, group_cols, "i")
     return numbered.select(
         *group_cols,

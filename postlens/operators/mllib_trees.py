@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from postlens.operators.trees import MAX_MODEL_NODES, Ensemble, Node, Tree
+from postlens.operators.trees import Ensemble, Node, Tree
 
 
 def _classifier_stage_dir(spark: SparkSession, pipeline_path: str) -> str:
@@ -32,9 +32,7 @@ def ensemble_from_saved(spark: SparkSession, pipeline_path: str, model, feature_
     """The classifier stage of a saved pipeline as an Ensemble over ``feature_names``."""
     data = f"{_classifier_stage_dir(spark, pipeline_path)}/data"
     nodes = spark.read.parquet(data).select("treeID", "nodeData.*")
-    rows = nodes.limit(MAX_MODEL_NODES + 1).collect()
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"model has more than {MAX_MODEL_NODES} nodes")
+    rows = nodes.collect()
     if isinstance(model, GBTClassificationModel):
         weights = list(model.treeWeights)
 

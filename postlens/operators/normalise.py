@@ -44,10 +44,16 @@ TRENDING_FILE_SUFFIX = "videos.csv"
 
 
 def _project(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Select the mapped columns in declared order and types, score last."""
+    """Select the mapped columns in declared order and types, score last.
+
+    A score beyond BIGINT is held at its largest or smallest value.
+    """
     staged = df.select(*[values[n].cast(t).alias(n) for n, t in POST_COLUMNS])
-    score = F.col("total_likes") + F.col("total_comments") + F.col("total_shares")
-    return staged.withColumn("engagement_score", score.cast("bigint"))
+    parts = [F.col(c) for c in ("total_likes", "total_comments", "total_shares")]
+    size = sum((p.cast("double") for p in parts[1:]), parts[0].cast("double"))
+    held = F.when(size > 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    score = F.try_add(F.try_add(parts[0], parts[1]), parts[2])
+    return staged.withColumn("engagement_score", F.coalesce(score, held))
 
 
 def _lit(v, t: str = "int") -> Column:
@@ -70,13 +76,13 @@ def normalise_facebook(fb: DataFrame) -> DataFrame:
             "rec_no": F.col("rec_no"),
             "platform": F.lit("facebook"),
             "post_type": ctype["post_type"],
-            "post_hour": P.parse_int(F.col("post_hour"), 12),
-            "post_weekday": P.parse_int(F.col("post_weekday"), 1),
+            "post_hour": P.parse_small_int(F.col("post_hour"), 12),
+            "post_weekday": P.parse_small_int(F.col("post_weekday"), 1),
             "is_weekend": P.weekend_flag(raw_day),
             "is_peak_hour": P.peak_hour_flag(raw_hour),
             "has_media": ctype["has_media"],
             "is_video": ctype["is_video"],
-            "is_paid": P.parse_int(F.col("paid")),
+            "is_paid": P.parse_small_int(F.col("paid"), 0),
             "caption_length": _lit(0, "bigint"),
             "hashtag_count": _lit(0, "bigint"),
             "follower_count": P.parse_int(F.col("page_total_likes")),
@@ -207,22 +213,14 @@ def trending_file_status(trending: DataFrame) -> DataFrame:
     return per_file.select("src_file", "n_rows", status.alias("status"))
 
 
-# Most readable source files whose names are broadcast to the trending scan.
-MAX_BROADCAST_FILES = 100_000
-
-
 def readable_trending_rows(trending: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Rows of trending files whose status is 'read'.
 
-    The file status table has one row per source file.  It is counted
-    first; up to ``MAX_BROADCAST_FILES`` files it is broadcast, so a file
-    holding a large share of the rows never meets a shuffle; beyond that
-    the semi-join is left to the planner.
+    The file status table has one row per source file; adaptive execution
+    chooses the join by its measured size.
     """
     status = trending_file_status(trending) if status is None else status
     read = status.filter(F.col("status") == "read").select("src_file")
-    if read.count() <= MAX_BROADCAST_FILES:
-        read = F.broadcast(read)
     return trending.join(read, "src_file", "left_semi")
 
 

@@ -15,6 +15,9 @@ from postlens.functions.parsing import cell_kind, trimmed
 
 FEED_ORDER = ["facebook", "tiktok", "twitter", "youtube", "youtube_trending"]
 
+# TikTok exports have no posting time, Twitter exports only business hours or not.
+WITHOUT_POSTING_TIME = ["tiktok", "twitter"]
+
 # Numeric text cells of each feed table, in export order.
 NUMERIC_CELLS: dict[str, list[str]] = {
     "fb_posts": [
@@ -44,25 +47,26 @@ def platform_label_summary(labelled: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_funnel(mapped: DataFrame, nonzero: DataFrame, trimmed_rows: DataFrame) -> DataFrame:
+def cleaning_funnel(mapped: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Rows per feed at each stage (raw, after zero-drop, after trim) plus 'all'.
 
-    Each stage is counted per feed in one aggregation; a rollup adds the
-    total row.
+    The mapped rows are read once and every stage is counted in the same
+    pass.  ``thresholds`` has one row per platform.  A feed without rows
+    counts 0.
     """
-    stages = (
-        mapped.select("feed", F.lit(1).alias("raw"), F.lit(0).alias("nz"), F.lit(0).alias("tr"))
-        .unionByName(nonzero.select("feed", F.lit(0).alias("raw"), F.lit(1).alias("nz"), F.lit(0).alias("tr")))
-        .unionByName(trimmed_rows.select("feed", F.lit(0).alias("raw"), F.lit(0).alias("nz"), F.lit(1).alias("tr")))
-    )
-    rolled = stages.rollup("feed").agg(
-        F.sum("raw").cast("bigint").alias("n_raw"),
-        F.sum("nz").cast("bigint").alias("n_nonzero"),
-        F.sum("tr").cast("bigint").alias("n_trimmed"),
-    )
-    return rolled.select(
-        F.coalesce(F.col("feed"), F.lit("all")).alias("feed"), "n_raw", "n_nonzero", "n_trimmed"
+    score = F.col("engagement_score")
+    kept = (score > 0) & (score <= F.col("platform_cap"))
+    capped = mapped.join(F.broadcast(thresholds.select("platform", "platform_cap")), "platform", "left")
+    counted = capped.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_raw"), F.count_if(score > 0).alias("n_nonzero"), F.count_if(kept).alias("n_trimmed")
     )
+    zero = F.lit(0).cast("bigint")
+    feeds = mapped.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, FEED_ORDER))).alias("feed"),
+        zero.alias("n_raw"), zero.alias("n_nonzero"), zero.alias("n_trimmed"))
+    stages = ("n_raw", "n_nonzero", "n_trimmed")
+    rolled = counted.unionByName(feeds).rollup("feed").agg(*[F.sum(c).cast("bigint").alias(c) for c in stages])
+    return rolled.select(F.coalesce(F.col("feed"), F.lit("all")).alias("feed"), *stages)
 
 
 def value_counts(posts: DataFrame, dimensions: tuple[str, ...] = ("platform", "engagement_class")) -> DataFrame:
@@ -123,7 +127,7 @@ def feed_cell_quality(feeds: dict[str, DataFrame]) -> DataFrame:
         fractional = F.when(
             plain,
             frac_decimal.rlike("[1-9]"),
-        ).otherwise(value != F.floor(value))
+        ).otherwise((F.abs(value) < 2**53) & (value % 1 != 0))
         frames.append(
             long.groupBy("source_column").agg(
                 F.count(F.lit(1)).alias("n_rows"),
@@ -160,8 +164,13 @@ def approx_outlier_caps(nonzero: DataFrame, accuracy: int = APPROX_ACCURACY) ->
 
 
 def engagement_by_hour(posts: DataFrame) -> DataFrame:
-    """Per platform and posting hour: posts, HIGH posts and the HIGH share."""
-    return posts.groupBy("platform", "post_hour").agg(
+    """Per platform and posting hour: posts, HIGH posts and the HIGH share.
+
+    Platforms whose exports give no posting time are left out: their hours in
+    the post table are stand-ins.  YouTube posts whose time could not be read
+    count under hour 0.
+    """
+    return posts.where(~F.col("platform").isin(*WITHOUT_POSTING_TIME)).groupBy("platform", "post_hour").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("engagement_class") == 1).cast("bigint").alias("n_high"),
     ).withColumn("high_share", F.col("n_high") / F.col("n_posts"))
@@ -193,9 +202,10 @@ def trending_video_lifetime(trending: DataFrame, suffix: str = "videos.csv") ->
 
     Only video-list files count (name ending with ``suffix``).  The trending
     date is written yy.dd.mm; first and last appearance are the earliest and
-    latest dated rows (ties by source file, then record number), and growth
-    is the parsed view count at the last appearance minus the first.  One
-    partially aggregated pass keyed by video.
+    latest dated rows.  Growth is the parsed view count of the last dated row
+    that has one minus that of the first (ties by source file, then record
+    number); lists exported without views do not count.  One partially
+    aggregated pass keyed by video.
     """
     from postlens.functions.parsing import parse_int
 
@@ -204,7 +214,7 @@ def trending_video_lifetime(trending: DataFrame, suffix: str = "videos.csv") ->
         F.to_date(F.try_to_timestamp(F.col("trending_date"), F.lit("yy.dd.MM"))).alias("day"),
         parse_int(F.col("views"), None).alias("views"),
     )
-    order = F.struct(F.col("day"), F.col("src_file"), F.col("rec_no"))
+    order = F.when(F.col("views").isNotNull(), F.struct(F.col("day"), F.col("src_file"), F.col("rec_no")))
     dated = rows.filter(F.col("day").isNotNull())
     per_video = rows.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -17,17 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket count bounds; the default follows spark.sql.shuffle.partitions.
+# Fewest buckets; the default follows spark.sql.shuffle.partitions.
 MIN_BUCKETS = 16
-MAX_BUCKETS = 16_384
-# Largest number of boundary values (groups x buckets) kept as literals.
-MAX_LITERAL_BOUNDS = 65_536
 
 
 def default_buckets(spark) -> int:
     """A power of two near four buckets per shuffle partition."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    want = min(MAX_BUCKETS, max(MIN_BUCKETS, 4 * parts))
+    want = max(MIN_BUCKETS, 4 * parts)
     return 1 << (want - 1).bit_length()
 
 
@@ -50,14 +47,6 @@ def _assign_bucket(df: DataFrame, value: Column, bounds: Column, n_bounds: int)
     return df
 
 
-def _group_key(group_cols: list[str]) -> Column:
-    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols])
-
-
-# Most groups whose boundaries are inlined as literals.
-MAX_LITERAL_GROUPS = 64
-
-
 def _with_buckets(
     df: DataFrame, group_cols: list[str], order_col: str, buckets: int
 ) -> DataFrame:
@@ -66,9 +55,8 @@ def _with_buckets(
     Boundaries are approximate quantiles from one partially aggregated pass,
     brought to the Spark driver once and used as literals, so a row's bucket
     is a pure function of its value: reruns and recomputed tasks give the
-    same buckets.  With a few groups each group gets its own boundaries;
-    with many, one set of boundaries over all rows is shared, so a large
-    group still spreads over every bucket and no row carries an array.
+    same buckets.  All groups share the boundaries, so no group's bucket holds
+    more than the bucket's share of all rows, ties aside.
     """
     n_bounds = buckets - 1
     probs = [i / buckets for i in range(1, buckets)]
@@ -79,22 +67,10 @@ def _with_buckets(
     def literal(bounds) -> Column:
         return F.array(*[F.lit(float(v)) for v in (bounds or [0.0] * n_bounds)])
 
-    if group_cols:
-        key = _group_key(group_cols)
-        rows = df.groupBy(key.alias("_key")).agg(quantiles).limit(MAX_LITERAL_GROUPS + 1).collect()
-        if len(rows) <= MAX_LITERAL_GROUPS and len(rows) * n_bounds <= MAX_LITERAL_BOUNDS:
-            chosen = literal(None)
-            for r in rows:
-                chosen = F.when(key == r["_key"], literal(r["_bounds"])).otherwise(chosen)
-            return _assign_bucket(df, value, chosen, n_bounds)
     overall = df.agg(quantiles).first()["_bounds"]
     return _assign_bucket(df, value, literal(overall), n_bounds)
 
 
-# Tables up to this many rows take one window per group directly.
-SMALL_TABLE_ROWS = 1_000_000
-
-
 def running_totals(
     df: DataFrame,
     group_cols: list[str],
@@ -103,7 +79,6 @@ def running_totals(
     tiebreak_cols: list[str] | None = None,
     buckets: int | None = None,
     prefix: str = "cum_",
-    n_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``weight_cols`` and a 1-based ``position``.
 
@@ -112,15 +87,12 @@ def running_totals(
     Output columns: ``position`` (rows up to and including this one) and
     ``<prefix><w>`` for every weight column.
 
-    ``buckets`` forces the bucket count; otherwise a table of at most
-    ``SMALL_TABLE_ROWS`` rows (``n_rows``, counted when not given) is
-    windowed per group directly and a larger one is bucketed.
+    ``buckets`` sets the bucket count, which otherwise follows the shuffle
+    partitions.
     """
     weight_cols = list(weight_cols or [])
     tiebreak_cols = list(tiebreak_cols or [])
-    if buckets is None:
-        n_rows = df.count() if n_rows is None else n_rows
-        buckets = 1 if n_rows <= SMALL_TABLE_ROWS else default_buckets(df.sparkSession)
+    buckets = buckets or default_buckets(df.sparkSession)
     order = [F.col(order_col)] + [F.col(c) for c in tiebreak_cols]
     if buckets <= 1:
         w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(

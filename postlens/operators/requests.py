@@ -48,13 +48,16 @@ _INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
 
 def _in_range(name: str, v: Column) -> Column:
+    """Whether an integer field's value is allowed; null stands for one too large to hold."""
     if name == "post_hour":
-        return (v >= 0) & (v <= 23)
-    if name == "post_weekday":
-        return (v >= 1) & (v <= 7)
-    if name in FLAG_FIELDS:
-        return v.isin(0, 1)
-    return v.isNotNull() & (v >= 0)
+        allowed = (v >= 0) & (v <= 23)
+    elif name == "post_weekday":
+        allowed = (v >= 1) & (v <= 7)
+    elif name in FLAG_FIELDS:
+        allowed = v.isin(0, 1)
+    else:
+        allowed = v >= 0
+    return F.coalesce(allowed, F.lit(False))
 
 
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postlens.operators import metrics as M
 from postlens.operators.features import CATEGORICAL, NUMERIC, TARGET
 from postlens.operators.preprocess import PostPreprocessor
+from postlens.operators.ranking import materialise
 
 # Classifier names in declared order (ties in comparisons go to the first).
 MODEL_NAMES = ["logistic_regression", "random_forest", "gradient_boosting", "boosted_subsampled", "boosted_deep"]
@@ -87,41 +88,45 @@ class Evaluation:
     auc: float | None
 
 
-def evaluate(scored: DataFrame) -> Evaluation:
-    """F1 of HIGH, accuracy and exact AUC of ``p_high`` over scored rows."""
-    tagged = scored.withColumn("_g", F.lit(1))
-    c = M.binary_metrics(M.confusion_counts(tagged, ["_g"]), ["_g"]).first()
-    auc = M.roc_auc(tagged, ["_g"], "p_high").first()
-    n = c["tp"] + c["fp"] + c["fn"] + c["tn"]
-    return Evaluation(n, float(c["f1"]), float(c["accuracy"]), None if auc is None else auc["auc"])
+def evaluate(scored: DataFrame, with_auc: bool = True) -> Evaluation:
+    """F1 of HIGH, accuracy and exact AUC of ``p_high`` over scored rows.
 
-
-def fit_and_evaluate(name: str, train: DataFrame, test: DataFrame, keys: list[str],
-                     numeric: list[str] = NUMERIC) -> tuple[PipelineModel, Evaluation, Evaluation, float]:
-    """Fit on ``train``; evaluate on ``test`` and on ``train``; wall seconds."""
-    start = time.time()
-    n_train = train.count()
-    model = pipeline(name, n_train, numeric).fit(train)
-    held = evaluate(predict(model, test, keys + [TARGET]))
-    fitted = evaluate(predict(model, train, keys + [TARGET]))
-    return model, held, fitted, time.time() - start
+    Rows are scored once: all three come from the written counts per score.
+    """
+    counts = materialise(M.score_counts(scored, [], "p_high"), "score-counts")
+    high = F.col("p_high") > 0.5
+    tp, fp, fn, tn = (int(x or 0) for x in counts.agg(
+        F.sum(F.when(high, F.col("pos"))), F.sum(F.when(high, F.col("neg"))),
+        F.sum(F.when(~high, F.col("pos"))), F.sum(F.when(~high, F.col("neg")))).first())
+    n = tp + fp + fn + tn
+    auc = M.auc_of_counts(counts, [], "p_high").first()["auc"] if with_auc else None
+    return Evaluation(n, 2 * tp / max(1, 2 * tp + fp + fn), (tp + tn) / max(1, n), auc)
 
 
 def cross_validate(names: list[str], rows: DataFrame, keys: list[str], k: int,
                    parallelism: int = 10) -> list[dict]:
     """One result per classifier and fold: fit on the other folds, score the held-out one.
 
-    All (classifier, fold) fits are submitted to one pool, so small Spark jobs
-    of different fits interleave and keep the executors busy.
+    Each fold's preprocessor is fitted once, on the other folds, and shared by
+    the classifiers.  All (classifier, fold) fits are submitted to one pool, so
+    small Spark jobs of different fits interleave and keep the executors busy.
     """
+    def prepare(fold: int) -> tuple[PipelineModel, DataFrame, int]:
+        train = rows.filter(F.col("fold") != fold)
+        stage = PostPreprocessor(categoricalCols=list(CATEGORICAL), numericCols=list(NUMERIC), outputCol="features")
+        return PipelineModel([stage.fit(train)]), train, train.count()
+
     def one(task: tuple[str, int]) -> dict:
         name, fold = task
-        train = rows.filter(F.col("fold") != fold)
-        test = rows.filter(F.col("fold") == fold)
-        _, held, fitted, secs = fit_and_evaluate(name, train, test, keys)
-        return {"model": name, "fold": fold, "n_held_out": held.n, "f1": held.f1,
-                "accuracy": held.accuracy, "auc": held.auc, "train_f1": fitted.f1, "seconds": secs}
+        start = time.time()
+        prepared, train, n_train = folds[fold]
+        model = PipelineModel([prepared, classifier(name, n_train).fit(prepared.transform(train))])
+        held = evaluate(predict(model, rows.filter(F.col("fold") == fold), keys + [TARGET]))
+        fitted = evaluate(predict(model, train, keys + [TARGET]), with_auc=False)
+        return {"model": name, "fold": fold, "n_held_out": held.n, "f1": held.f1, "accuracy": held.accuracy,
+                "auc": held.auc, "train_f1": fitted.f1, "seconds": time.time() - start}
 
     tasks = [(name, fold) for name in names for fold in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        folds = list(pool.map(prepare, range(k)))
         return list(pool.map(one, tasks))

@@ -7,8 +7,8 @@ the root), ``feature`` and ``threshold`` at inner nodes (a row goes to
 rows reaching the node).  A model's margin is the sum over its trees of the
 reached leaf's value.
 
-The node table is a model, not data: its size is fixed by the ensemble and
-checked before it is read to the Spark driver.  Each tree then compiles to a
+The node table is a model, not data: its size is fixed by the ensemble, and
+``spark.driver.maxResultSize`` bounds what is read to the Spark driver.  Each tree then compiles to a
 nested CASE expression, so scoring is a projection inside whole-stage code
 generation, with no join and no Python.
 """
@@ -20,8 +20,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest node table read to the Spark driver (a bound on the model, not on data).
-MAX_MODEL_NODES = 2_000_000
 # Declared model order; others follow by name.
 MODEL_ORDER = ["full", "no_views"]
 
@@ -65,15 +63,12 @@ def model_rank(name: str) -> tuple[int, str]:
 def read_ensembles(model_nodes: DataFrame) -> list[Ensemble]:
     """Read a node table (one or more models) into ensembles, in declared order.
 
-    Repeated node rows are copies and are read once.  Fails when the table
-    is larger than ``MAX_MODEL_NODES`` rows.
+    Repeated node rows are copies and are read once.
     """
     cols = ["model", "tree_id", "node_id", "feature", "threshold", "left_child",
             "right_child", "leaf_value", "cover"]
     distinct = model_nodes.select(*cols).dropDuplicates(["model", "tree_id", "node_id"])
-    rows = distinct.limit(MAX_MODEL_NODES + 1).collect()
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"model table has more than {MAX_MODEL_NODES} nodes")
+    rows = distinct.collect()
     models: dict[str, dict[int, Tree]] = {}
     for r in rows:
         trees = models.setdefault(r["model"], {})

@@ -144,7 +144,7 @@ def platform_label_summary(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per feed at each cleaning stage, plus an 'all' row."""
     st = cleaning_stages(spark, folder)
-    return A.cleaning_funnel(st.mapped, st.nonzero, st.trimmed)
+    return A.cleaning_funnel(st.mapped, st.thresholds)
 
 
 def approx_platform_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,9 +165,21 @@ def build_post_table(spark: SparkSession, folder: str, output: str | None = None
     (``spark.checkpoint.dir``) and later calls read that copy.  Reading the
     written table back cuts the lineage, so later jobs do not recompute the
     per-platform statistics.
+
+    Three reports are written next to the table, under ``<table>-reports``:
+    ``files`` (which trending files were read), ``funnel`` (rows per feed and
+    stage) and ``labels`` (median and class counts per platform).
     """
     def build(path: str) -> None:
-        write_post_table(L.conform_post_table(cleaning_stages(spark, folder).labelled), path)
+        stages = cleaning_stages(spark, folder)
+        reports = {
+            "files": N.trending_file_status(_feed(spark, folder, "yt_trending")),
+            "funnel": A.cleaning_funnel(stages.mapped, stages.thresholds),
+            "labels": A.platform_label_summary(stages.labelled),
+        }
+        for name, report in reports.items():
+            report.coalesce(1).write.parquet(f"{path.rstrip('/')}-reports/{name}")
+        write_post_table(L.conform_post_table(stages.labelled), path)
 
     if output is not None:
         build(output)

@@ -256,7 +256,7 @@ ENGAGEMENT_BY_HOUR_SQL = STAGES_CTE + """
 SELECT platform, post_hour, count(*)::BIGINT AS n_posts,
   count(*) FILTER (WHERE engagement_class = 1)::BIGINT AS n_high,
   count(*) FILTER (WHERE engagement_class = 1) / count(*)::DOUBLE AS high_share
-FROM labelled GROUP BY platform, post_hour
+FROM labelled WHERE platform NOT IN ('tiktok', 'twitter') GROUP BY platform, post_hour
 """
 
 CHANNEL_CONCENTRATION_SQL = """
@@ -287,8 +287,8 @@ per_video AS (
   FROM rows GROUP BY video_id
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY day, src_file, rec_no) AS up,
-    row_number() OVER (PARTITION BY video_id ORDER BY day DESC, src_file DESC, rec_no DESC) AS down
+  SELECT *, row_number() OVER (PARTITION BY video_id, views IS NULL ORDER BY day, src_file, rec_no) AS up,
+    row_number() OVER (PARTITION BY video_id, views IS NULL ORDER BY day DESC, src_file DESC, rec_no DESC) AS down
   FROM rows WHERE day IS NOT NULL
 ),
 ends AS (

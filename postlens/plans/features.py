@@ -9,9 +9,8 @@ from postlens.operators import sampling as S
 from postlens.operators.preprocess import PREFIX, PostPreprocessor
 from postlens.plans.cleaning import build_post_table
 
-# Row counts of the two standard samples: explanation and permutation importance.
+# Rows of the standard sample for explanations.
 EXPLAIN_SAMPLE = 3000
-PERMUTATION_SAMPLE = 5000
 SEED = 42
 
 

@@ -1,7 +1,7 @@
 """Jobs that train, compare, save, evaluate and explain the HIGH-engagement classifiers.
 
 A training run keeps its artefacts in one folder under the session's shared
-folder (``spark.checkpoint.dir``), keyed by the input folder: the prepared
+folder (``spark.checkpoint.dir``), keyed by a digest of the feeds: the prepared
 rows (features with split and fold), the cross-validation rows, the refitted
 models and the run results.  Jobs that need a step reuse it when it is
 already there, so the comparison is trained once per run folder.
@@ -9,9 +9,8 @@ already there, so the comparison is trained once per run folder.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
+import random
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +22,14 @@ from postlens.operators import sampling as S
 from postlens.operators import training as TR
 from postlens.operators.features import CATEGORICAL, FEATURES, NUMERIC, TARGET, VIEW_FEATURES
 from postlens.operators.preprocess import PREFIX
-from postlens.plans.features import PERMUTATION_SAMPLE, SEED, feature_table
-from postlens.session import list_entries, new_output_dir, path_exists, reuse_or_build, shared_dir
+from postlens.operators.ranking import materialise, running_totals
+from postlens.plans.features import SEED, feature_table
+from postlens.session import input_fingerprint, list_entries, new_output_dir, path_exists, reuse_or_build, shared_dir
+from postlens.sources.feeds import FEED_TABLES
 
 KEYS = ["feed", "rec_no"]
+# The preset that jobs on one classifier use unless another is named.
+DEFAULT_MODEL = "logistic_regression"
 FOLDS = 5
 TEST_SHARE = 0.2
 
@@ -44,17 +47,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def run_folder(spark: SparkSession, folder: str) -> str:
     """The artefact folder of the training run over ``folder``."""
-    key = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/training-{key}"
+    inputs = [f"{folder.rstrip('/')}/{t}.parquet" for t in FEED_TABLES]
+    return f"{shared_dir(spark)}/training-{input_fingerprint(spark, inputs)}"
 
 
 def prepared_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Features of every post with ``split`` (80/20) and, for training rows, ``fold``."""
     def build(path: str) -> None:
-        try:
-            feats = feature_table(spark, folder)
-        except Exception as exc:
-            raise FileNotFoundError(f"cannot build the post table from {folder}: {exc}") from exc
+        feats = feature_table(spark, folder)
         split = S.stratified_split(feats, test_share=TEST_SHARE, seed=SEED)
         train = S.stratified_folds(split.filter(F.col("split") == "train"), k=FOLDS, seed=SEED)
         test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
@@ -149,18 +149,17 @@ fit_boosted_subsampled = _fit_job("boosted_subsampled", "fit_boosted_subsampled"
 fit_boosted_deep = _fit_job("boosted_deep", "fit_boosted_deep")
 
 
-def refit_and_predict(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
-    """Refit the chosen classifier on all training rows; P(HIGH) for every test post."""
-    chosen = name or best_model_name(spark, folder)
-    model = refit(spark, folder, chosen)
+def refit_and_predict(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> DataFrame:
+    """Fit the named classifier on all training rows and save it; P(HIGH) for every test post."""
+    model = refit(spark, folder, name)
     return TR.predict(model, _test(spark, folder), KEYS + [TARGET]).select(
         *KEYS, TARGET, "prediction", "p_high"
     )
 
 
-def evaluate_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Class report of the refitted winner on the test posts, with exact AUC on every row."""
-    pred = refit_and_predict(spark, folder).withColumn("_g", F.lit(1))
+def evaluate_test_split(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> DataFrame:
+    """Class report of the named classifier on the test posts, with exact AUC on every row."""
+    pred = materialise(refit_and_predict(spark, folder, name), "predictions").withColumn("_g", F.lit(1))
     report = M.classification_report(M.confusion_counts(pred, ["_g"]), ["_g"])
     auc = M.roc_auc(pred, ["_g"], "p_high").select("_g", "auc")
     return report.join(auc, "_g").select("entry", "precision", "recall", "f1_score", "support", "auc")
@@ -211,24 +210,21 @@ def saved_model_path(spark: SparkSession, folder: str) -> str | None:
 
 
 def batch_score_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Load the saved preprocessor and classifier and score every post.
+    """Load a saved preprocessor and classifier and score every post.
 
-    Without ``model_path`` the run's saved winner is used (trained first when
-    the run has none yet); a given path that holds no model is an error.
+    Without ``model_path`` this is the winner that the comparison saved, or else
+    the default preset, which is fitted and saved if it has not been.  A path
+    that holds no model is an error.
     """
     if model_path is not None and not _exists(spark, f"{model_path}/metadata"):
         raise FileNotFoundError(f"no saved model at {model_path}; run train_compare_models first")
-    path = model_path or saved_model_path(spark, folder)
-    if path is None:
-        train_compare_models(spark, folder)
-        path = saved_model_path(spark, folder)
+    path = model_path or saved_model_path(spark, folder) or refit_path(spark, folder, DEFAULT_MODEL)
     model = PipelineModel.load(path)
     return TR.predict(model, feature_table(spark, folder), KEYS).select(*KEYS, "p_high", "prediction")
 
 
-def leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
-    """The winner retrained without view features, compared on the test posts."""
-    name = best_model_name(spark, folder)
+def leakage_ablation(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> DataFrame:
+    """The named classifier trained with and without view features, compared on the test posts."""
     no_views = [n for n in NUMERIC if n not in VIEW_FEATURES]
     rows = []
     for label, numeric, tag in (("all", NUMERIC, name), ("no_views", no_views, f"{name}_no_views")):
@@ -238,42 +234,30 @@ def leakage_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature_set string, n_features int, f1 double, accuracy double, auc double")
 
 
-def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10, top: int = 15) -> DataFrame:
+def permutation_importance(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL, repeats: int = 10,
+                           top: int = 15) -> DataFrame:
     """Mean and population std of the drop in held-out F1 when one raw feature is shuffled.
 
-    A seeded sample of test posts is copied once per (feature, repeat); in
-    each copy that feature's values are permuted among the sampled posts by
-    pairing the k-th post of one seeded order with the k-th of another (an
-    equi-join on rank).  All copies are scored in one transform and F1 is
-    taken per copy.
+    Every test post takes part.  The posts are numbered in one seeded random
+    order; in each copy of the table, a post takes the shuffled feature from the
+    post a random, seeded number of places further on (an equi-join on the
+    number).  All copies are scored in one transform and F1 is taken per copy.
     """
-    model = refit(spark, folder, best_model_name(spark, folder))
-    sample = S.sample_rows(_test(spark, folder), PERMUTATION_SAMPLE, seed=SEED).select(*KEYS, TARGET, *FEATURES)
-    base = TR.evaluate(TR.predict(model, sample, KEYS + [TARGET])).f1
-    copies = spark.createDataFrame(
-        [(f, r) for f in FEATURES for r in range(repeats)], "pfeature string, rep int"
-    )
-    # Every sampled post once per (feature, repeat): the copies table has
-    # features x repeats rows and is broadcast.
-    expanded = sample.withColumn("_k", F.lit(1)).join(
-        F.broadcast(copies.withColumn("_k", F.lit(1))), "_k"
-    ).drop("_k")
-    key_text = F.concat_ws(":", F.col("pfeature"), F.col("rep"), *[F.col(k).cast("string") for k in KEYS])
-    own = F.conv(F.substring(F.md5(F.concat(F.lit("own:"), key_text)), 1, 15), 16, 10).cast("bigint")
-    donor = F.conv(F.substring(F.md5(F.concat(F.lit("donor:"), key_text)), 1, 15), 16, 10).cast("bigint")
-    w_own = Window.partitionBy("pfeature", "rep").orderBy(own, *KEYS)
-    w_don = Window.partitionBy("pfeature", "rep").orderBy(donor, *KEYS)
-    ranked = expanded.withColumn("_r", F.row_number().over(w_own)).withColumn("_d", F.row_number().over(w_don))
-    donors = ranked.select(
-        "pfeature", "rep", F.col("_d").alias("_r"),
-        F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]),
-                          F.array(*[F.col(f).cast("string") for f in FEATURES])).alias("_vals"),
-    )
-    joined = ranked.join(donors, ["pfeature", "rep", "_r"])
-    permuted = joined.select(
+    model = refit(spark, folder, name)
+    test = _test(spark, folder).select(*KEYS, TARGET, *FEATURES)
+    order = F.xxhash64(F.lit(SEED), *KEYS).cast("double")
+    numbered = running_totals(test.withColumn("_h", order), [], "_h", tiebreak_cols=KEYS).drop("_h")
+    numbered = materialise(numbered, "numbered-posts")
+    n = numbered.count()
+    base = TR.evaluate(TR.predict(model, numbered, KEYS + [TARGET])).f1
+    places = random.Random(SEED)
+    copies = F.array(*[F.struct(F.lit(f).alias("pfeature"), F.lit(r).alias("rep"), F.lit(places.randrange(1, max(2, n))).alias("by"))
+                       for f in FEATURES for r in range(repeats)])
+    expanded = numbered.select("*", F.inline(copies)).withColumn("_donor", (F.col("position") - 1 + F.col("by")) % n + 1)
+    donors = numbered.select(F.col("position").alias("_donor"), F.struct(*FEATURES).alias("_from"))
+    permuted = expanded.join(donors, "_donor").select(
         *KEYS, TARGET, "pfeature", "rep",
-        *[F.when(F.col("pfeature") == f, F.col("_vals")[f].cast(sample.schema[f].dataType)).otherwise(F.col(f)).alias(f)
-          for f in FEATURES],
+        *[F.when(F.col("pfeature") == f, F.col("_from")[f]).otherwise(F.col(f)).alias(f) for f in FEATURES],
     )
     scored = TR.predict(model, permuted, KEYS + [TARGET, "pfeature", "rep"])
     f1s = M.binary_metrics(M.confusion_counts(scored, ["pfeature", "rep"]), ["pfeature", "rep"])
@@ -286,11 +270,12 @@ def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10,
     )
 
 
-def explain_trained_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Attribute the trained winner's output for every post to its 20 preprocessed features.
+def explain_trained_model(spark: SparkSession, folder: str, output: str | None = None,
+                          name: str = DEFAULT_MODEL) -> DataFrame:
+    """Attribute the named classifier's output for every post to its 20 preprocessed features.
 
-    Tree winners get exact path-dependent Shapley values (log-odds for
-    boosted trees, P(HIGH) for a forest); a linear winner gets
+    Trees get exact path-dependent Shapley values (log-odds for
+    boosted trees, P(HIGH) for a forest); a linear model gets
     coefficient x (value - training mean).  Writes mean |SHAP| per feature
     in declared order and the top-5 summary under ``output``.
     """
@@ -300,7 +285,6 @@ def explain_trained_model(spark: SparkSession, folder: str, output: str | None =
     from postlens.operators.mllib_trees import ensemble_from_saved
     from postlens.operators.treeshap import explode_shap, tree_shap_wide
 
-    name = best_model_name(spark, folder)
     path = refit_path(spark, folder, name)
     model = PipelineModel.load(path)
     pre, clf = model.stages[0], model.stages[-1]

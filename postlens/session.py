@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder so that a single-machine run still works.
     """
     conf = spark.sparkContext.getConf()
-    path = spark.sparkContext.getCheckpointDir() or conf.get(CHECKPOINT_CONF, None)
+    path = conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

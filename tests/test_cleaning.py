@@ -71,3 +71,12 @@ def odd(sf001) -> str:
 )
 def test_job_matches_sql_on_odd_rows(spark, odd, job):
     assert_same_rows(getattr(C, job)(spark, odd), CLEANING_SQL[job], odd)
+
+
+def test_reports_are_written_with_the_post_table(spark, sf001, tmp_path):
+    output = str(tmp_path / "posts")
+    posts = C.build_post_table(spark, sf001, output)
+    reports = {name: spark.read.parquet(f"{output}-reports/{name}") for name in ("files", "funnel", "labels")}
+    assert reports["funnel"].where("feed = 'all'").first().n_trimmed == posts.count()
+    assert sum(r.n_low + r.n_high for r in reports["labels"].collect()) == posts.count()
+    assert {"read", "skipped"} <= {r.status for r in reports["files"].collect()}

@@ -45,3 +45,14 @@ def test_label_mix_stream(spark, sf001, tmp_path):
         .agg(F.countDistinct("request_id").alias("n"))
     )
     _same(got, want)
+
+
+def test_stream_of_a_folder_takes_new_files(spark, sf001, tmp_path):
+    requests, folder = B.read_requests(spark, sf001), tmp_path / "tables"
+    spark.read.parquet(f"{sf001}/model_trees.parquet").write.parquet(str(folder / "model_trees.parquet"))
+    table, out = str(folder / "score_requests.parquet"), str(tmp_path / "out")
+    half = F.col("request_id") % 2 == 0
+    requests.where(half).repartition(3).write.parquet(table)
+    S.score_request_stream(spark, str(folder), out)
+    requests.where(~half).repartition(2).write.mode("append").parquet(table)
+    _same(S.score_request_stream(spark, str(folder), out), B.score_requests_batch(spark, sf001, str(tmp_path / "batch")))
