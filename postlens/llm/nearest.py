@@ -15,6 +15,7 @@ vector that many rows share costs little.  Long lists are cut into blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,7 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector: str) -> DataFrame
     return rows.withColumn("key", F.md5(F.array_join(F.transform("v", lambda x: x + 0.0), ","))).distinct()
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, probes: int = 12,
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, probe_share: float = 0.7,
                     id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Each query's ``k`` nearest other rows: query_id, rank (from 1), vec_id and score.
 
@@ -98,6 +99,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, probes: i
     ties go to the smaller id.  Queries without candidates have no rows.  See
     ``usable_vectors`` for vectors that take no part.
 
+    A query looks into ``probe_share`` of the lists, nearest first.  The share, and not
+    a number of lists, decides how many neighbours are found as a table grows: vectors
+    without clusters need most lists, clustered ones far fewer.
+
     Centres come from a sample of about ``SAMPLE_ROWS`` vectors; all vectors are indexed.
     """
     asked = vectors.where(is_query).select(F.col(id_column).alias("id")).distinct()
@@ -138,7 +143,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, probes: i
 
     stored = distinct.mapInArrow(in_lists(False, 1), "list int, key string, v array<double>, ids array<bigint>")
     wanted = distinct.select("key", "v").join(queries.select("key").distinct(), "key", "left_semi")
-    wanted = wanted.mapInArrow(in_lists(True, probes), "list int, key string, v array<double>")
+    wanted = wanted.mapInArrow(in_lists(True, ceil(probe_share * lists)), "list int, key string, v array<double>")
     work = _blocks(stored, BLOCK_ROWS, "found", ["v", "ids"]).join(_blocks(wanted, QUERY_BLOCK, "asked", ["v", "key"]), "list")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,12 @@ def test_recall_with_unequal_lengths(spark, monkeypatch):
     assert recall(spark, vectors) >= 0.9
 
 
+def test_recall_without_clusters_over_many_lists(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(size=(3000, 64))
+    monkeypatch.setattr(nearest, "LIST_ROWS", 60)
+    assert recall(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) >= 0.9
+
+
 def test_copies_and_ties_are_exact(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 8)).round(1)
     vectors[50:250] = vectors[0]
