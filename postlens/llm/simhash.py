@@ -31,6 +31,7 @@ from postlens.operators.ranking import materialise
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+GROUP_PARTS = 64  # parts that a group's members are dealt into when they get its name
 PIVOTS = np.random.default_rng(HASH_SEED).integers(0, 2**64, 16, dtype=np.uint64)
 
 
@@ -158,6 +159,8 @@ def near_duplicates(rows: DataFrame, id_column: str = "doc_id", max_bits: int =
     lowest = materialise(lowest, "fingerprints")
     groups = connected_components(link_fingerprints(lowest, max_bits, "print"))
     grouped = lowest.join(groups, F.col("print") == F.col("node"), "left").withColumn("group", F.coalesce("component", "print"))
-    names = grouped.groupBy("group").agg(F.min("low").alias(into))
-    named = grouped.join(names, "group").select("print", into)
+    # A name goes to the parts that its group has, so that no task gets a large group whole.
+    grouped = grouped.withColumn("part", F.pmod(F.xxhash64("print"), F.lit(GROUP_PARTS)))
+    names = grouped.groupBy("group").agg(F.min("low").alias(into), F.collect_set("part").alias("parts"))
+    named = grouped.join(names.select("group", into, F.explode("parts").alias("part")), ["group", "part"]).select("print", into)
     return rows.drop(into).join(named, F.col(fingerprint) == F.col("print"), "left").drop("print")
