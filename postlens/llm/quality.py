@@ -7,7 +7,9 @@ grades are ordered.  It gives the expected grade and, for selection, the
 probability of each grade or a better one.
 
 Features are words, runs of punctuation, words in capitals and immediate
-repetitions, each hashed into one of ``N_BUCKETS`` weights.
+repetitions, each hashed into one of ``N_BUCKETS`` weights.  A feature counts by the
+root of its number, over a power of the text's length below one half (``LENGTH_POWER``),
+so that a few insults still tell in a long text.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_BUCKETS = 1 << 18
+LENGTH_POWER = 0.35
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 FEATURES = "buckets array<int>, values array<float>"
 
@@ -49,7 +52,7 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     counts["capitals "] = sum(map(str.isupper, tokens))
     buckets = np.fromiter(map(BUCKETS.__getitem__, counts), np.int32, len(counts))
     values = np.fromiter(counts.values(), np.float32, len(counts))
-    return buckets, np.sqrt(values / max(1, len(tokens)))
+    return buckets, np.sqrt(values) / np.float32(max(1, len(tokens)) ** LENGTH_POWER)
 
 
 def _sigmoid(x):
@@ -69,7 +72,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, grades: np.ndarray,
-                turns: int = 300, rate: float = 0.3, penalty: float = 1e-6) -> OrdinalModel:
+                turns: int = 300, rate: float = 0.3, penalty: float = 3e-5) -> OrdinalModel:
     """Maximum likelihood by Adam over all rated texts; entry i gives text ``rows[i]`` a feature.
 
     The first threshold is free and each next one lies above it by a positive gap,

@@ -37,6 +37,21 @@ def test_quality_of_held_out_documents(spark, sf01):
     assert right >= 0.95 * found.count()
 
 
+def test_insults_in_long_texts_count(spark):
+    # Invented words; two insults stand anywhere in each toxic text, however long it is.
+    rnd = random.Random(5)
+    rows = []
+    for i in range(2_400):
+        words = rnd.choices([f"word{k}" for k in range(300)], k=rnd.choice([20, 200, 2_000]))
+        for _ in range(2 * (i % 3 == 0)):
+            words.insert(rnd.randrange(len(words)), rnd.choice(["fool", "clown"]))
+        rows.append((i, " ".join(words), 1 if i % 3 == 0 else 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = quality.train_quality_model(docs.where("doc_id < 2100"), docs.select("doc_id", "grade"))
+    found = quality.grade_quality(docs.where("doc_id >= 2100"), model).collect()
+    assert sum((r.grading.tails[-1] >= 0.5) == (r.grade == 2) for r in found) >= 0.95 * len(found)
+
+
 def test_slope_of_the_likelihood_finds_ordered_grades():
     rnd = np.random.default_rng(3)
     strength = rnd.normal(size=600)
