@@ -9,7 +9,6 @@ any other columns in the files are ignored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +56,9 @@ FEED_OF_TABLE = {
 
 FEED_TABLES = list(FEED_OF_TABLE)
 
+# Identical rows of an export without record numbers that one task writes out at a time.
+COPY_BLOCK = 10_000
+
 
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one feed stored as Parquet, projected to its declared text schema."""
@@ -81,6 +83,7 @@ def read_delimited(
     sep: str = ",",
     encoding: str = "UTF-8",
     keep_path: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headed delimited exports as text and project them to ``table``'s schema.
 
@@ -89,17 +92,18 @@ def read_delimited(
     lacks becomes null.  Headers are compared after trimming, lower-casing
     and replacing spaces with underscores (``Post Hour`` -> ``post_hour``).
     ``rec_no`` is taken from the file when present; otherwise it is a hash
-    of the file name and the row's cells, made unique by numbering identical
-    rows within each input split, so reruns over the same files give the
-    same keys.  All files read together must share
-    one header (see ``read_trending_folder`` for mixed folders).  With
-    ``keep_path`` the source file path is kept as ``_path``.
+    of the file name, the row's cells and its number among identical rows,
+    so the same files give the same keys however they are split.  All files
+    read together must share one header (see ``read_trending_folder`` for
+    mixed folders).  With ``keep_path`` the source file path is kept as
+    ``_path``.  Cells may hold line breaks, so one task reads each file; turn
+    ``multi_line`` off for exports without them, and large files are split.
     """
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("encoding", encoding)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("inferSchema", False)
         .csv(path)
@@ -114,16 +118,17 @@ def read_delimited(
     if "rec_no" in names:
         keyed = renamed.withColumn("rec_no", F.col("rec_no").try_cast("long"))
     else:
-        # Identical rows are numbered within each input split, so a row
-        # repeated many times is spread over the splits it came in.
-        content = F.xxhash64(F.col("_file"), *[F.col(n) for n in names])
-        copies = Window.partitionBy("_content", "_split").orderBy(F.col("_content"))
-        keyed = (
-            renamed.withColumn("_content", content)
-            .withColumn("_split", F.spark_partition_id())
-            .withColumn("_copy", F.row_number().over(copies))
-            .withColumn("rec_no", F.xxhash64("_content", "_split", "_copy"))
-        )
+        # Identical rows are counted before the shuffle and written out again in blocks,
+        # so a row repeated many times is spread over many tasks.
+        counted = renamed.groupBy(*renamed.columns).agg(F.count("*").alias("_n"))
+        first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPY_BLOCK).cast("long")))
+        blocks = counted.withColumn("_first", first)
+        # Nulls do not change a hash, so their places are hashed too.
+        nulls = F.array(*[F.col(n).isNull() for n in names])
+        blocks = blocks.withColumn("_content", F.xxhash64("_file", nulls, *names)).repartition("_content", "_first")
+        last = F.least(F.col("_n"), F.col("_first") + (COPY_BLOCK - 1))
+        keyed = blocks.withColumn("_copy", F.explode(F.sequence("_first", last))).withColumn(
+            "rec_no", F.xxhash64("_content", "_copy"))
     cols = [F.col("rec_no")]
     for field in schema.fields[1:]:
         if field.name == "src_file" and "src_file" not in names:

@@ -60,3 +60,19 @@ def test_keyless_export_numbers_repeated_rows(spark, tmp_path):
     assert df.count() == 4 and df.select("rec_no").distinct().count() == 4
     again = read_delimited(spark, path, "tiktok_videos")
     assert sorted(r["rec_no"] for r in df.collect()) == sorted(r["rec_no"] for r in again.collect())
+
+
+def test_keys_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    # Invented rows: repeated ones, and two that differ only in which cell is empty.
+    path = str(tmp_path / "fb.csv")
+    _write(path, "type,category,like\n" + "Photo,a,1\n" * 60 + "Photo,,2\n,Photo,2\n" + "Video,b,3\n" * 60)
+    size = "spark.sql.files.maxPartitionBytes"
+    before, keys = spark.conf.get(size), []
+    try:
+        for most in ("1m", "200b"):
+            spark.conf.set(size, most)
+            df = read_delimited(spark, path, "fb_posts", multi_line=False)
+            keys.append(sorted((r["rec_no"], r["type"] or "", r["like"]) for r in df.collect()))
+    finally:
+        spark.conf.set(size, before)
+    assert keys[0] == keys[1] and len({k[0] for k in keys[0]}) == len(keys[0]) == 122
