@@ -7,8 +7,8 @@ one) then has one segmentation wherever it stands.  Every worker keeps a table o
 the marked words seen so far, segments each new one once with the library, and
 joins the ids back by position.  The ids equal those of encoding the whole text.
 
-The table is emptied when it reaches ``MAX_WORDS`` entries, which costs repeated
-work but changes no result.  A model that rewrites text before segmenting it, or
+The table is emptied when it reaches ``MAX_WORDS`` entries or ``MAX_CHARS``
+characters, which costs repeated work but changes no result.  A model that rewrites text before segmenting it, or
 whose pieces cross markers, is applied to whole texts instead.
 """
 
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 MAX_WORDS = 250_000
+# In scripts without spaces a whole text is one word; a character takes up to 16 bytes with its ids.
+MAX_CHARS = 4_000_000
 # Characters that a rewriting model would change: spaces in a row, a tab, a ligature, a wide letter, an accent.
 PROBE = "a  b\tc ﬁ Ａ é "
 
@@ -48,6 +50,7 @@ class PieceTable:
         self.by_word = not crossing and not rewrites
         self.one_mark = self._pack([self.library.piece_to_id(MARK)])
         self.ids: dict[str, bytes] = {}
+        self.n_chars = 0
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
@@ -60,9 +63,11 @@ class PieceTable:
     def learn(self, words: set[str]) -> None:
         """Segment the words that the table lacks; afterwards it holds all of ``words``."""
         new = {w for w in words if w not in self.ids}
-        if len(self.ids) + len(new) > MAX_WORDS:
+        self.n_chars += sum(map(len, new))
+        if len(self.ids) + len(new) > MAX_WORDS or self.n_chars > MAX_CHARS:
             self.ids.clear()
             new = words
+            self.n_chars = sum(map(len, new))
         new = list(new)
         # The library adds the first marker again, except to an empty text.
         for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1)):

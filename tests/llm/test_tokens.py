@@ -55,6 +55,33 @@ def test_every_prefix_count_and_every_budget(model, library, text):
         assert counts.longest(budget) == max(i for i, n in enumerate(exact) if n <= budget)
 
 
+def test_a_text_without_spaces_is_counted_in_one_pass(model, library):
+    text = "".join(chr(0x4e00 + i * i % 20_000) for i in range(5000)) + "Zm9vYmFyYmF6" * 500
+    table = pieces.PieceTable(model)
+    for budget in (1, 700, 4096, 12_000):
+        fit = token_budget.PrefixCounts(table, text).longest(budget)
+        assert len(library.encode(text[:fit])) <= budget < min(len(library.encode(text[:fit + i])) for i in range(1, 20))
+    assert len(table.ids) == 1
+
+
+def test_counts_inside_words_without_merge_ranks(model, library, monkeypatch):
+    table = pieces.PieceTable(model)
+    monkeypatch.setattr(token_budget.piece_joins(table), "by_merges", False)
+    text = "unbelievable 漢字かな"
+    counts = token_budget.PrefixCounts(table, text)
+    assert [counts.at(i) for i in range(len(text) + 1)] == [len(library.encode(text[:i])) for i in range(len(text) + 1)]
+    assert counts.longest(5) == max(i for i in range(len(text) + 1) if len(library.encode(text[:i])) <= 5)
+
+
+def test_table_is_bounded_in_characters(model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_CHARS", 1000)
+    table = pieces.PieceTable(model)
+    for i in range(10):
+        text = chr(0x4e00 + i) * 400
+        assert np.frombuffer(table.encode(text), "<u4").tolist() == library.encode(text)
+        assert sum(map(len, table.ids)) <= 1000
+
+
 def test_counts_of_a_table(docs, model, library):
     for r in token_budget.count_tokens(docs, model, budget=50).collect():
         assert r.tokens.n_tokens == len(library.encode(r.text or ""))
