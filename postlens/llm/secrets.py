@@ -1,7 +1,8 @@
 """Find credentials in documents and leave out what only looks like one.
 
-Candidates are long runs of letters and digits.  Many are harmless: card and order
-numbers, dates, identifiers.  A random forest tells them apart by their length, how
+Candidates are long runs of letters and digits, and whatever is assigned to a
+credential's name.  Many are harmless: card and order numbers, dates, identifiers,
+placeholders.  A random forest tells them apart by their length, how
 often the kind of character changes, how much of them is dictionary words, where the
 document comes from and what stands next to them.  It learns from labelled findings;
 ``label_known_forms`` labels those whose form leaves no doubt.  The fitted trees become
@@ -21,18 +22,33 @@ from postlens.operators.ranking import materialise
 from postlens.operators.trees import tree_sql
 from postlens.session import new_output_dir
 
-# A run of at least 12 letters, digits and joining signs that holds a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
+CREDENTIAL_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_ -]?key|credentials?|auth|bearer)"
+# A credential's name and the sign that gives it a value, as in code, settings, JSON and prose.
+ASSIGNMENT = CREDENTIAL_NAME + r"[\"'\]]{0,2}[ \t]{0,8}(?:={1,3}>?|:=?)[ \t]{0,8}"
+# The assigned value: all between quotes, or else up to a space, a quote, closing punctuation or the next assignment.
+# The first look behind is only there to pass over most places quickly.
+ASSIGNED_VALUE = (
+    r"(?<=[=:> \t\"'])(?<=[=:]>?[ \t]{0,8}[\"']?)(?:"
+    rf"(?<={ASSIGNMENT}\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<={ASSIGNMENT}')(?:[^'\\\r\n]|\\.)++(?=')|"
+    rf"(?<={ASSIGNMENT})(?![=:>])(?:(?![&,;]\w{{1,64}}[=:])(?![.,;:()\[\]{{}}<>]{{1,8}}(?:[\s\"']|$))[^\s\"'])++)"
+)
+# Or a run of at least 12 letters, digits and joining signs that holds a digit and is not itself the name of a value.
+CANDIDATE = (ASSIGNED_VALUE + r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
+             rf"(?!(?<={CREDENTIAL_NAME})[\"'\]]{{0,2}}[ \t]{{0,8}}[=:])")
 CONTEXT_CHARS = 32
 # Words that identifiers and samples are made of, rather than keys.
 DICTIONARY = ["access", "account", "admin", "article", "client", "data", "date", "default", "demo", "doc", "example",
               "file", "hash", "http", "id", "image", "index", "item", "key", "name", "node", "number", "order",
               "page", "part", "pass", "password", "path", "public", "sample", "secret", "server", "session", "table",
               "test", "the", "time", "token", "user", "version", "word"]
-CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_ -]?key|credentials?|auth|bearer)\W{0,5}$"
+CREDENTIAL_WORD = rf"{CREDENTIAL_NAME}\W{{0,5}}$|{ASSIGNMENT}[\"']?$"
+# What stands for a value: words of a type or of nothing, masks, and references to variables and settings.
+PLACEHOLDER = (r"(?i)^(null|none|nil|true|false|undefined|str(ing)?|bytes|required|optional|[*.x_-]+|<.*>?|[$%{].*|"
+               r"(os|process|self|this|config|settings|env|args|request)\..*|(get)?env\b.*|\w+\(.*)$")
 # Key forms that issuers have published: cloud access keys, code hosts' tokens, chat tokens, payment keys.
 ISSUED_FORM = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
-FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "sample_path", "credential_before", "assigned", "quoted"]
+FEATURES = ["length", "transitions", "digits", "capitals", "dictionary", "sample_path", "credential_before", "assigned", "quoted",
+            "placeholder"]
 
 
 def _share(part: Column, value: Column) -> Column:
@@ -47,7 +63,8 @@ def features_of(value: Column, before: Column, after: Column, path: Column) -> l
         _share(F.regexp_replace(value, "[^0-9]", ""), value), _share(F.regexp_replace(value, "[^A-Z]", ""), value),
         1 - _share(F.regexp_replace(value, f"(?i)({'|'.join(DICTIONARY)})", ""), value),
         F.coalesce(path.rlike("(?i)(test|example|sample|fixture|demo|docs?)([/._-]|$)"), F.lit(False)),
-        before.rlike(CREDENTIAL_WORD), before.rlike(r"[=:]\s*[\"']?$"), before.rlike("[\"']$") & after.rlike("^[\"']"),
+        before.rlike(CREDENTIAL_WORD), before.rlike(r"[=:]>?\s*[\"']?$"), before.rlike("[\"']$") & after.rlike("^[\"']"),
+        value.rlike(PLACEHOLDER),
     ]
     return [c.cast("double").alias(name) for c, name in zip(columns, FEATURES)]
 
@@ -67,10 +84,13 @@ def candidates(text: Column, path: Column) -> Column:
 
 def label_known_forms(findings: DataFrame) -> DataFrame:
     """Add ``label`` where the form decides: 1 for issued key forms and values assigned to a
-    credential's name, 0 for plain numbers, dates and dictionary words; rows in doubt are left out."""
-    mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    secret = F.col("value").rlike(ISSUED_FORM) | (F.col("credential_before") + F.col("assigned") == 2) & mixed
-    harmless = F.col("value").rlike(r"^[0-9_+/-]+$") | (F.col("dictionary") > 0.6)
+    credential's name, 0 for plain numbers, dates, dictionary words, placeholders and single
+    words without quotes; rows in doubt are left out."""
+    named = F.col("credential_before") + F.col("assigned") == 2
+    telling = (F.col("digits") > 0) & (F.col("digits") < 1) | (F.col("quoted") == 1)
+    empty = (F.col("dictionary") > 0.6) | (F.col("placeholder") == 1)
+    secret = F.col("value").rlike(ISSUED_FORM) | named & telling & ~empty
+    harmless = empty | F.col("value").rlike(r"^([0-9_+/-]+|[A-Za-z]+)$")
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 

@@ -31,6 +31,27 @@ def test_forest_tells_keys_from_numbers(spark):
         assert r.clean.replace("[secret]", next((f.value for f in r.findings or [] if f.secret), "")) == r.text
 
 
+# Made up for this test: texts with an invented password, and the password.
+PASSWORDS = [('password = "hunter2"', "hunter2"), ("db_password: Tr0ub4dor&3", "Tr0ub4dor&3"), ("pwd=P@ssw0rd!2024", "P@ssw0rd!2024"),
+             ('secret = "correct-horse-battery-staple"', "correct-horse-battery-staple"), ('{"password": "two w0rds"}', "two w0rds"),
+             ("prod_db1_password      => 'a1!b'", "a1!b"), ("see (token: x9$k).", "x9$k"), ("/?token=ab1&page=2", "ab1")]
+
+
+def test_whatever_is_assigned_to_a_credentials_name(spark):
+    schema = "doc_id long, text string, source string"
+    rows = [(i, text, "src") for i, (text, _) in enumerate(PASSWORDS)]
+    harmless = [(-1, "password: string", "src"), (-2, "token = os.environ['TOKEN']", "src"), (-3, "password=${DB_PASSWORD}", "src")]
+    # Long invented keys outnumber the passwords by far, as in most corpora.
+    keys = [r[:3] for r in made_up(random.Random(3), 2000)]
+    forest = secrets.train_secret_forest(secrets.label_known_forms(secrets.find_candidates(spark.createDataFrame(keys + rows + harmless, schema))))
+    found = secrets.find_secrets(spark.createDataFrame(rows + harmless, schema), forest)
+    shown = {r.doc_id: (r.t, r.findings) for r in found.select("doc_id", secrets.redact(F.col("text"), F.col("findings")).alias("t"), "findings").collect()}
+    for i, (text, password) in enumerate(PASSWORDS):
+        assert shown[i][0] == text.replace(password, "[secret]"), shown[i]
+    for i, text, _ in harmless:
+        assert shown[i][0] == text, shown[i]
+
+
 def test_odd_texts(spark):
     odd = [(1, None, None), (1, "", "x"), (2, "a1" * 5000, None), (2, "a1" * 5000, None), (3, "x 123456789012", "test/x")]
     docs = spark.createDataFrame(odd, "doc_id long, text string, source string").withColumn("findings", F.lit("old"))
