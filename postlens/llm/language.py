@@ -79,18 +79,19 @@ def _frequencies(counts: DataFrame, most: int) -> list:
 
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 3_000,
                          max_words: int = 100_000, max_grams: int = 50_000) -> LanguageModel:
-    """Learn from about ``docs_per_language`` documents of each language, picked by a hash of their text.
+    """Learn from about ``docs_per_language`` different texts of each language, picked by their hash.
 
-    Rows without text or language are left out.  An empty table gives a model
+    Copies of a text count once.  Rows without text or language are left out.  An empty table gives a model
     that calls every text ``und``.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("term"))
              .groupBy("lang", "term").agg(F.count("*").alias("n")).cache())
     marked = F.concat(F.lit(" "), "term", F.lit(" "))

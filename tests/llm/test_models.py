@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from postlens.llm import language, quality
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(500)]
+    rows = [("copied", "en")] * 20_000 + [(name, "en") for name in names]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=100)
+    assert 60 < len(model.words) < 140
+
+
 def test_language_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").where("lang is not null")
     held_out = F.col("doc_id") % 4 == 2
