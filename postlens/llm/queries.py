@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (decontaminate, language, licenses, nearest, pieces, quality, secrets, simhash, token_budget,
-                          url_rules)
+from postlens.llm import (centroids, decontaminate, language, licenses, nearest, phrases, pieces, quality, secrets, simhash,
+                          token_budget, toxicity, url_rules)
 from postlens.operators.ranking import materialise
 from postlens.session import table_path
 
@@ -103,3 +103,26 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(docs, forest).select("doc_id", F.posexplode("findings").alias("finding", "f"))
     return found.select("doc_id", "finding", F.length("f.value").alias("n_chars"),
                         F.sha2("f.value", 256).alias("value_sha256"), "f.probability", "f.secret")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return phrases.mine_phrases(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, its squared distance to the centroid, and how tight the clusters are."""
+    assigned, centres = centroids.cluster_vectors(read(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return centroids.with_inertia(assigned, centres).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from four fifths of them; the rest are marked as held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train_toxicity_model(docs.where(~held_out), read(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+                         F.size("toxicity.sentences").alias("n_offending"))
