@@ -7,7 +7,7 @@ verified one.  Documents are scanned where they lie, without a shuffle.
 
 The hash set is bounded: a benchmark of more than ``PASS_BYTES`` of text is split
 by item, and the documents are scanned once per part, each pass adding to what the
-earlier ones found.
+earlier ones found and wrote.  No worker ever holds more than one part.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.ranking import materialise
+
 WINDOW_WORDS = 10
 PASS_BYTES = 8_000_000
 # ASCII letters in lower case and digits stay, other ASCII characters part words, all else stays.
@@ -88,7 +90,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WOR
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         windows = docs.sparkSession.sparkContext.broadcast(benchmark_windows([(r.id, r.text) for r in rows], size))
-        docs = docs.withColumn(into, _scan(windows)(F.col(text), F.col(into)))
+        docs = (materialise(docs, "scanned") if part else docs).withColumn(into, _scan(windows)(F.col(text), F.col(into)))
     return docs
 
 
@@ -115,7 +117,8 @@ def _scan(windows):
                             "spans": [{"start": at[a][0], "end": at[b][1]} for a, b in runs]})
             yield pa.array(out, kind)
 
-    return scan
+    # Marked so that a filter on the result does not make Spark scan every text twice.
+    return scan.asNondeterministic()
 
 
 def without_spans(text: Column, spans: Column) -> Column:

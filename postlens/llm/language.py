@@ -3,24 +3,27 @@
 A word seen in training scores by its log frequency in each language.  An unseen
 word is scored by its longest known character n-grams: those of four characters if
 any is known, else of three, two or one.  A text's scores are the sums over its
-words.  Words and n-grams are counted with Spark over a bounded training sample;
-the model keeps the most frequent ones, so that its size is bounded too.
+words.  Words and n-grams are counted with Spark over a bounded training sample,
+which bounds the model too.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+# Letters with their marks, as vowels are written in many scripts; Spark and Python read it alike.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+WORDS = regex.compile(WORD)
 MAX_REMEMBERED = 200_000
 
 
@@ -52,7 +55,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, and so is
         every text if nothing was learned.  Ties go to the first language by name.
         """
-        words = WORD.findall((text or "").lower())
+        words = WORDS.findall((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         rows = [r for w in words if (r := self.words.get(w)) is not None]
@@ -70,15 +73,16 @@ class LanguageModel:
         return self.languages[best], float(share[best] / share.sum())
 
 
-def _frequencies(counts: DataFrame, most: int) -> list:
-    """Rows (term, {language: count}) of the most frequent terms; ties by term."""
-    by_term = counts.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"),
-                                         F.sum("n").alias("total"))
-    return by_term.orderBy(F.desc("total"), "term").limit(most).select("term", "n").collect()
+def _log_frequencies(counts: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The terms of (term, lang, n) rows, and a row of log frequencies by language for each."""
+    rows = counts.select("term", "lang", "n").orderBy("term").toArrow().combine_chunks()
+    terms = rows["term"].combine_chunks().dictionary_encode()
+    table = np.full((len(terms.dictionary), len(languages)), 0.5)
+    table[terms.indices.to_numpy(), pc.index_in(rows["lang"], pa.array(languages)).to_numpy()] += rows["n"].to_numpy()
+    return terms.dictionary.to_pylist(), np.log(table / table.sum(0)).astype(np.float32)
 
 
-def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 3_000,
-                         max_words: int = 100_000, max_grams: int = 50_000) -> LanguageModel:
+def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 3_000) -> LanguageModel:
     """Learn from about ``docs_per_language`` different texts of each language, picked by their hash.
 
     Copies of a text count once.  Rows without text or language are left out.  An empty table gives a model
@@ -92,7 +96,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
         return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
-    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))).alias("term"))
+    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
              .groupBy("lang", "term").agg(F.count("*").alias("n")).cache())
     marked = F.concat(F.lit(" "), "term", F.lit(" "))
     sizes_of_grams = F.array(*(F.lit(n) for n in range(1, LONGEST_GRAM + 1)))
@@ -100,19 +104,19 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
         F.length(marked) >= n, F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: F.substring(marked, i, n)))
         .otherwise(F.array().cast("array<string>"))))
     counted = words.select("lang", "n", F.explode(grams).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    tables, names = [], []
-    for rows in (_frequencies(words, max_words), _frequencies(counted, max_grams)):
-        counts = np.array([[r.n.get(k, 0) for k in languages] for r in rows], np.float64).reshape(-1, len(languages)) + 0.5
-        tables.append(np.log(counts / counts.sum(0)))
-        names.append([r.term for r in rows])
+    names, table = _log_frequencies(words, languages)
+    gram_names, gram_table = _log_frequencies(counted, languages)
     words.unpersist()
-    first_gram = len(names[0])
-    return LanguageModel(languages, {w: i for i, w in enumerate(names[0])},
-                         {g: first_gram + i for i, g in enumerate(names[1])}, np.concatenate(tables).astype(np.float32))
+    return LanguageModel(languages, {w: i for i, w in enumerate(names)}, {g: len(names) + i for i, g in enumerate(gram_names)},
+                         np.concatenate((table, gram_table)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
-    """Add the struct ``into``: ``lang`` and ``score`` of each whole text, from its text alone."""
+    """Add the struct ``into``: ``lang`` and ``score`` of each whole text, from its text alone.
+
+    Rows, repeated ones too, and other columns stay; an existing column named ``into`` is
+    replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")

@@ -8,6 +8,9 @@ whose vectors are stored by columns: after each block of columns, candidates who
 partial distance shows, by a hypothesis test, that they will not be among the nearest
 are given up.  The survivors are ranked by their exact inner product.
 
+The nearest list of a query is searched first, then four times as many each turn.  What
+has been found is the limit for the next turn, so that few candidates leave it.
+
 Equal vectors are searched for and found once, with the smallest ids they have, so a
 vector that many rows share costs little.  Long lists are cut into blocks.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from postlens.operators.ranking import materialise
 
 COLUMN_BLOCK = 16
-ROW_BLOCK = 256
+ROW_BLOCK = 512
 # Standard errors by which a partial distance must exceed the limit before a candidate is given up.
 CONFIDENCE = 2.1
 SAMPLE_ROWS = 20_000
@@ -53,26 +56,37 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarr
     return np.argsort(far, axis=1, kind="stable")[:, :n]
 
 
-def adaptive_scan(columns: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """Columns (each a rotated vector) that may be among the ``k`` nearest to ``query``."""
-    size = len(query)
-    kept, best = [], np.empty(0)
+def adaptive_scan(columns: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, column) that may be among the ``k`` nearest columns (rotated vectors) to a query.
+
+    ``limits`` are squared distances beyond which a query has no use for a column.
+    """
+    size = queries.shape[1]
+    rounding = 1e-9 * (columns**2).sum(0).max(initial=0)
+    best = np.repeat(limits[:, None], k, 1)
+    found = []
     for at in range(0, columns.shape[1], ROW_BLOCK):
         block = columns[:, at:at + ROW_BLOCK]
-        alive, far = np.arange(block.shape[1]), np.zeros(block.shape[1])
-        limit = best[k - 1] if len(best) >= k else np.inf
+        number, far, limit = np.arange(at, at + block.shape[1]), np.zeros((len(queries), block.shape[1])), best.max(1)[:, None]
+        alive = np.ones(far.shape, bool)
         for done in range(0, size, COLUMN_BLOCK):
             part = slice(done, done + COLUMN_BLOCK)
-            far = far + ((block[part][:, alive] - query[part, None]) ** 2).sum(0)
+            far += (block[part] ** 2).sum(0) + (queries[:, part] ** 2).sum(1)[:, None] - 2 * queries[:, part] @ block[part]
             seen = min(done + COLUMN_BLOCK, size)
             slack = (1 + CONFIDENCE / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-5
-            near = far * (size / seen) <= limit * slack
-            alive, far = alive[near], far[near]
-            if not len(alive):
-                break
-        kept.append(alive + at)
-        best = np.sort(np.concatenate((best, far)))[:k]
-    return np.concatenate(kept) if kept else np.empty(0, np.int64)
+            alive &= far * (size / seen) <= limit * slack + rounding
+            wanted = alive.any(0)
+            if not wanted.all():  # columns that every query has given up
+                block, number, far, alive = block[:, wanted], number[wanted], far[:, wanted], alive[:, wanted]
+        if len(number):
+            query, column = alive.nonzero()
+            found.append((query, number[column], far[query, column]))
+            best = np.partition(np.concatenate((best, np.where(alive, far, np.inf)), 1), k - 1)[:, :k]
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    query, column, far = map(np.concatenate, zip(*found))
+    near = far <= best.max(1)[query] * (1 + 1e-5) + rounding
+    return query[near], column[near]
 
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -129,48 +143,56 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, probe_sha
     lists = max(1, min(round(n / LIST_ROWS), MOST_LISTS, len(sample) // 8))
     centres = kmeans(rotated(sample, False), lists) if len(sample) else np.zeros((1, size))
 
-    def in_lists(query: bool, most: int):
+    def in_lists(query: bool, first: int, last: int):
+        """Give each vector to its lists number ``first`` to ``last`` - 1, counted from the nearest."""
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 points = batch["v"].flatten().to_numpy().reshape(-1, size - 1)
-                near = nearest_centres(rotated(points, query), centres, most)
+                near = nearest_centres(rotated(points, query), centres, last)[:, first:]
                 row = pa.array(np.repeat(np.arange(len(points)), near.shape[1]))
                 yield pa.RecordBatch.from_arrays([pa.array(near.ravel().astype(np.int32)), *(c.take(row) for c in batch.columns)],
                                                  ["list", *batch.schema.names])
         return assign
 
-    stored = distinct.mapInArrow(in_lists(False, 1), "list int, key string, v array<double>, ids array<bigint>")
-    wanted = distinct.select("key", "v").join(queries.select("key").distinct(), "key", "left_semi")
-    wanted = wanted.mapInArrow(in_lists(True, ceil(probe_share * lists)), "list int, key string, v array<double>")
-    work = _blocks(stored, BLOCK_ROWS, "found", ["v", "ids"]).join(_blocks(wanted, QUERY_BLOCK, "asked", ["v", "key"]), "list")
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found, asked in zip(batch["found"], batch["asked"]):
                 points = found.values.field("v").flatten().to_numpy().reshape(-1, size - 1)
                 ids = found.values.field("ids")
-                columns = np.ascontiguousarray(rotated(points, False).T)
                 targets = asked.values.field("v").flatten().to_numpy().reshape(-1, size - 1)
-                keys, nearest, scores = [], [], []
-                for key, target, turned in zip(asked.values.field("key").to_pylist(), targets, rotated(targets, True)):
-                    near = adaptive_scan(columns, turned, k + 1)
-                    score = (points[near] * target).sum(1)
-                    if len(near) > k + 1:  # all that tie with the last one stay
-                        top = score >= np.partition(score, -k - 1)[-k - 1]
-                        near, score = near[top], score[top]
-                    keys += [key] * len(near)
-                    nearest.append(near)
-                    scores.append(score)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), ids.take(pa.array(np.concatenate(nearest))),
-                                                  pa.array(np.concatenate(scores))], ["key", "ids", "score"])
-
-    near = work.select("found", "asked").mapInArrow(search, "key string, ids array<bigint>, score double")
-    near = near.select("key", "score", F.explode("ids").alias("vec_id"))
-    best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
-    near = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n")
-    pairs = queries.join(near, "key").where("query_id <> vec_id")
+                least = asked.values.field("least").to_numpy(zero_copy_only=False)
+                limits = np.maximum((targets**2).sum(1) + longest - 2 * least, 0)
+                query, near = adaptive_scan(np.ascontiguousarray(rotated(points, False).T), rotated(targets, True), limits, k + 1)
+                score = (points[near] * targets[query]).sum(1)
+                first = ids.flatten().to_numpy()[ids.value_lengths().to_numpy().cumsum() - ids.value_lengths().to_numpy()]
+                order = np.lexsort((first[near], -score, query))
+                place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                order = order[(place <= k) & (score[order] >= least[query[order]])]
+                yield pa.RecordBatch.from_arrays(
+                    [asked.values.field("key").take(pa.array(query[order])), ids.take(pa.array(near[order])), pa.array(score[order])],
+                    ["key", "ids", "score"])
+
+    stored = distinct.mapInArrow(in_lists(False, 0, 1), "list int, key string, v array<double>, ids array<bigint>")
+    stored = materialise(_blocks(stored, BLOCK_ROWS, "found", ["v", "ids"]), "lists")
+    wanted = materialise(distinct.select("key", "v").join(queries.select("key").distinct(), "key", "left_semi"), "asked")
+    near, first, most = None, 0, ceil(probe_share * lists)
+    while first < most:
+        last = min(most, 4 * first + 1)
+        # What the searched lists gave a query is the least that others must offer it.
+        asked = wanted.withColumn("least", F.lit(float("-inf"))) if near is None else wanted.join(
+            near.groupBy("key").agg(F.when(F.count("*") > k, F.min("score")).alias("least")), "key", "left").select(
+            "key", "v", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+        asked = asked.mapInArrow(in_lists(True, first, last), "list int, key string, v array<double>, least double")
+        work = stored.join(_blocks(asked, QUERY_BLOCK, "asked", ["v", "key", "least"]), "list").select("found", "asked")
+        found = work.mapInArrow(search, "key string, ids array<bigint>, score double")
+        found = found if near is None else found.union(near)
+        best = Window.partitionBy("key").orderBy(F.desc("score"), F.get("ids", F.lit(0)))
+        near = materialise(found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n"), "nearest")
+        first = last
+
+    pairs = queries.join(near.select("key", "score", F.explode("ids").alias("vec_id")), "key").where("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

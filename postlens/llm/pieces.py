@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -119,3 +120,25 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: str = "piece_ids", text: s
             yield pa.array((table.decode(x.as_py() or b"") for x in batch), pa.string())
 
     return rows.withColumn(text, decode(F.col(ids)))
+
+
+def round_trip_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces",
+                      begin: bool = True, end: bool = True) -> DataFrame:
+    """Add the struct ``into``: ``ids`` as from ``encode_pieces``, and ``decoded_sha256``, the
+    digest (lower-case hex) of the UTF-8 text that the library decodes from them.
+
+    Encoding and decoding share one worker and its table, and decoded texts stay there.
+    Rows and other columns stay as they are; an existing column named ``into`` is replaced.
+    """
+
+    @F.arrow_udf("struct<ids:binary,decoded_sha256:string>")
+    def round_trip(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = piece_table(model)
+        first = table._pack([table.library.bos_id()]) if begin else b""
+        last = table._pack([table.library.eos_id()]) if end else b""
+        for batch in texts:
+            ids = [first + table.encode(t.as_py() or "") + last for t in batch]
+            digests = [sha256(table.decode(x).encode()).hexdigest() for x in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
+
+    return docs.withColumn(into, round_trip.asNondeterministic()(F.col(text)))

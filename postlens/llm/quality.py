@@ -114,7 +114,8 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, key: str = "doc_id"
     """Fit to about ``max_rated`` rated documents, picked by a hash of their key.
 
     Ratings without key or grade are left out and several ratings of a document
-    count as the lowest.  Without any rating every text has even chances.
+    count as the lowest.  Of rows that repeat a key, the smallest text counts.
+    Without any rating every text has even chances.
     """
     rated = ratings.select(F.col(key).alias("key"), F.col(grade).alias("grade")).where("key is not null and grade is not null")
     share = max_rated / max(1, rated.count())
@@ -122,6 +123,7 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, key: str = "doc_id"
               .groupBy("key").agg(F.min("grade").cast("int").alias("grade")))
     # The picked ratings are bounded by max_rated, whatever the number of documents.
     found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key")
+    found = found.groupBy("key").agg(F.first("grade").alias("grade"), F.min("text").alias("text"))
     sample = found.select("grade", _features(F.col("text")).alias("f")).toArrow()
     if not len(sample):
         return OrdinalModel(np.zeros(N_BUCKETS, np.float32), np.zeros(1))
@@ -147,6 +149,8 @@ def grade_quality(docs: DataFrame, model: OrdinalModel, text: str = "text", into
     """Add the struct ``into``: ``expected`` grade and ``tails``, P(grade >= k) for k = 1, 2, ...
 
     Null and blank texts carry no evidence of quality and have expected grade 0.
+    Rows, repeated ones too, and other columns stay; an existing column named ``into``
+    is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     n_tails = len(model.thresholds)

@@ -49,12 +49,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's piece ids, and the digest of the text decoded from them."""
-    model = pieces.read_model()
-    ids = pieces.encode_pieces(read(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
-    decoded = pieces.decode_pieces(ids, model)
-    return decoded.select("doc_id", (F.octet_length("piece_ids") / 4).cast("bigint").alias("n_tokens"),
-                          F.sha2("piece_ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    found = pieces.round_trip_pieces(read(spark, folder, "documents").select("doc_id", "text"), pieces.read_model())
+    return found.select("doc_id", (F.octet_length("pieces.ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("pieces.ids", 256).alias("ids_sha256"), "pieces.decoded_sha256")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

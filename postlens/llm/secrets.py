@@ -24,17 +24,18 @@ from postlens.session import new_output_dir
 
 CREDENTIAL_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_ -]?key|credentials?|auth|bearer)"
 # A credential's name and the sign that gives it a value, as in code, settings, JSON and prose.
-ASSIGNMENT = CREDENTIAL_NAME + r"[\"'\]]{0,2}[ \t]{0,8}(?:={1,3}>?|:=?)[ \t]{0,8}"
+ASSIGNMENT = CREDENTIAL_NAME + r"[\"'\]]{0,2}[ \t]*+(?:={1,3}>?|:=?)[ \t]*+"
 # The assigned value: all between quotes, or else up to a space, a quote, closing punctuation or the next assignment.
-# The first look behind is only there to pass over most places quickly.
-ASSIGNED_VALUE = (
-    r"(?<=[=:> \t\"'])(?<=[=:]>?[ \t]{0,8}[\"']?)(?:"
-    rf"(?<={ASSIGNMENT}\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<={ASSIGNMENT}')(?:[^'\\\r\n]|\\.)++(?=')|"
-    rf"(?<={ASSIGNMENT})(?![=:>])(?:(?![&,;]\w{{1,64}}[=:])(?![.,;:()\[\]{{}}<>]{{1,8}}(?:[\s\"']|$))[^\s\"'])++)"
+ASSIGNED = (
+    rf"(?=[PpSsTtAaCcBb]){ASSIGNMENT}(?:"
+    r"\"(?!\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+(?=\")|'(?!')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?=')|"
+    rf"(?![=:>]|{ASSIGNMENT})(?:(?![&,;]\w{{1,64}}[=:])(?![.,;:()\[\]{{}}<>]{{1,8}}(?:[\s\"']|$))[^\s\"'])++)"
 )
 # Or a run of at least 12 letters, digits and joining signs that holds a digit and is not itself the name of a value.
-CANDIDATE = (ASSIGNED_VALUE + r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
-             rf"(?!(?<={CREDENTIAL_NAME})[\"'\]]{{0,2}}[ \t]{{0,8}}[=:])")
+CANDIDATE = (ASSIGNED + r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
+             rf"(?!(?<={CREDENTIAL_NAME})[\"'\]]{{0,2}}[ \t]*+[=:])")
+# What a match holds before the value itself.
+LEAD = rf"^{ASSIGNMENT}[\"']?"
 CONTEXT_CHARS = 32
 # Words that identifiers and samples are made of, rather than keys.
 DICTIONARY = ["access", "account", "admin", "article", "client", "data", "date", "default", "demo", "doc", "example",
@@ -69,17 +70,23 @@ def features_of(value: Column, before: Column, after: Column, path: Column) -> l
     return [c.cast("double").alias(name) for c, name in zip(columns, FEATURES)]
 
 
+def _lead(match: Column, value: Column) -> Column:
+    return F.substring(match, F.lit(1), F.length(match) - F.length(value))
+
+
 def candidates(text: Column, path: Column) -> Column:
     """All candidates of a text in order, as an array of structs: value, before, after and the features."""
-    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     between = F.split(text, CANDIDATE, -1)
 
-    def describe(value, i):
-        before = F.substring(F.element_at(between, i + 1), -CONTEXT_CHARS, CONTEXT_CHARS)
+    def describe(match, i):
+        value = F.regexp_replace(match, LEAD, "")
+        lead = F.regexp_replace(_lead(match, value), r"[ \t]+", " ")  # aligned settings have many
+        before = F.substring(F.concat(F.element_at(between, i + 1), lead), -CONTEXT_CHARS, CONTEXT_CHARS)
         after = F.substring(F.element_at(between, i + 2), 1, CONTEXT_CHARS)
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), *features_of(value, before, after, path))
 
-    return F.when(text.rlike(CANDIDATE), F.transform(values, describe))
+    return F.when(text.rlike(CANDIDATE), F.transform(matches, describe))
 
 
 def label_known_forms(findings: DataFrame) -> DataFrame:
@@ -89,15 +96,21 @@ def label_known_forms(findings: DataFrame) -> DataFrame:
     named = F.col("credential_before") + F.col("assigned") == 2
     telling = (F.col("digits") > 0) & (F.col("digits") < 1) | (F.col("quoted") == 1)
     empty = (F.col("dictionary") > 0.6) | (F.col("placeholder") == 1)
-    secret = F.col("value").rlike(ISSUED_FORM) | named & telling & ~empty
-    harmless = empty | F.col("value").rlike(r"^([0-9_+/-]+|[A-Za-z]+)$")
-    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    secret = F.col("issued") | named & telling & ~empty
+    return findings.withColumn("label", F.when(secret, 1.0).when(empty | F.col("plain"), 0.0)).where("label is not null")
 
 
 def find_candidates(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
-    """One row for each candidate of each text, as a written table."""
-    found = docs.select(F.explode(candidates(F.col(text), F.col(path))).alias("f")).select("f.*")
-    return materialise(found, "findings")
+    """One row for each candidate of each text, as a written table.
+
+    It holds the features, whether the value has an ``issued`` key's form or is ``plain``
+    (only digits or only letters), and a hash of it, but never the value: it may be a secret.
+    """
+    found = docs.select(F.explode(candidates(F.col(text), F.col(path))).alias("f"))
+    value = F.col("f.value")
+    return materialise(found.select(*(F.col(f"f.{name}") for name in FEATURES), value.rlike(ISSUED_FORM).alias("issued"),
+                                    value.rlike(r"^([0-9_+/-]+|[A-Za-z]+)$").alias("plain"),
+                                    F.xxhash64(value, "f.before").alias("hash")), "findings")
 
 
 def train_secret_forest(labelled: DataFrame, max_findings: int = 20_000, trees: int = 20, depth: int = 5) -> str:
@@ -110,7 +123,7 @@ def train_secret_forest(labelled: DataFrame, max_findings: int = 20_000, trees:
     if len(sizes) < 2:
         return f"{float(max(sizes, default=0.0))}D"
     share = F.when(F.col("label") == 1, max_findings / sizes[1.0]).otherwise(max_findings / sizes[0.0])
-    sample = labelled.where(F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = labelled.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).select("label", "features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42, subsamplingRate=0.8).fit(rows)
     spark = labelled.sparkSession
@@ -135,6 +148,7 @@ def find_secrets(docs: DataFrame, forest: str, threshold: float = 0.5, text: str
 def redact(text: Column, findings: Column, mask: str = "[secret]") -> Column:
     """``text`` with each secret replaced by ``mask``; other findings stay."""
     between = F.split(text, CANDIDATE, -1)
-    shown = F.transform(findings, lambda f: F.when(f["secret"], F.lit(mask)).otherwise(f["value"]))
+    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    shown = F.zip_with(matches, findings, lambda m, f: F.when(f["secret"], F.concat(_lead(m, f["value"]), F.lit(mask))).otherwise(m))
     pieces = F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(shown, i), F.lit(""))))
     return F.when(F.exists(findings, lambda f: f["secret"]), F.array_join(pieces, "")).otherwise(text)

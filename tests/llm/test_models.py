@@ -1,6 +1,8 @@
 """Language and quality models on held-out texts, and on odd rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -34,6 +36,45 @@ def test_unseen_words_back_off(spark):
     assert empty.predict("the house") == ("und", 0.0)
 
 
+def test_letters_with_marks_and_numbers_without_letters(spark):
+    rows = [("भाषा और शब्द", "hi"), ("ภาษา ที่ นี้", "th"), ("the language and words", "en")]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert {"भाषा", "शब्द", "ที่"} <= set(model.words)
+    assert [model.predict(t)[0] for t in ("भाषा", "ที่", "words", "½ ²", "\u0301 ٣ Ⅷ_")] == ["hi", "th", "en", "und", "und"]
+
+
+def test_scores_equal_direct_sums(spark):
+    """Log frequencies of words, or of the longest known n-grams of unseen ones, counted anew here."""
+    rows = [("the cat sat on the mat", "en"), ("le chat sur le mur", "fr"), ("the end", "en"), ("la fin", "fr")]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    words = {x: Counter(w for t, y in rows if x == y for w in t.split()) for x in ("en", "fr")}
+    grams = {x: Counter() for x in words}
+    for x, found in words.items():
+        for w, n in found.items():
+            for size in range(1, 5):
+                for i in range(len(w) + 3 - size):
+                    grams[x][f" {w} "[i:i + size]] += n
+
+    def log_share(counts, term, x):
+        return math.log((counts[x][term] + 0.5) / (sum(counts[x].values()) + 0.5 * len(set().union(*counts.values()))))
+
+    def score(w, x):
+        if any(w in c for c in words.values()):
+            return log_share(words, w, x)
+        for size in range(4, 0, -1):
+            known = [g for i in range(len(w) + 3 - size) if any((g := f" {w} "[i:i + size]) in c for c in grams.values())]
+            if known:
+                return sum(log_share(grams, g, x) for g in known) / len(known)
+        return 0.0
+
+    for text in ("the cat", "chats", "le mat matte", "zzz on", "mur end the fin"):
+        total = {x: sum(score(w, x) for w in text.split()) / len(text.split()) for x in words}
+        best = max(total, key=total.get)
+        share = math.exp(total[best]) / sum(map(math.exp, total.values()))
+        found = model.predict(text)
+        assert found[0] == best and abs(found[1] - share) < 1e-5, text
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     ratings = quality.graded(spark.read.parquet(f"{sf01}/labels.parquet"))

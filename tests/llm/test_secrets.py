@@ -34,7 +34,10 @@ def test_forest_tells_keys_from_numbers(spark):
 # Made up for this test: texts with an invented password, and the password.
 PASSWORDS = [('password = "hunter2"', "hunter2"), ("db_password: Tr0ub4dor&3", "Tr0ub4dor&3"), ("pwd=P@ssw0rd!2024", "P@ssw0rd!2024"),
              ('secret = "correct-horse-battery-staple"', "correct-horse-battery-staple"), ('{"password": "two w0rds"}', "two w0rds"),
-             ("prod_db1_password      => 'a1!b'", "a1!b"), ("see (token: x9$k).", "x9$k"), ("/?token=ab1&page=2", "ab1")]
+             ("prod_db1_password      => 'a1!b'", "a1!b"), ("see (token: x9$k).", "x9$k"), ("/?token=ab1&page=2", "ab1"),
+             ('password          = "hunter2x"', "hunter2x"), ("api_key" + " " * 300 + ":" + "\t" * 40 + "q7-!x", "q7-!x"),
+             ('token = secret = "s3cr3t!"', "s3cr3t!"), ('password = "' + "ab1\\n" * 5_000 + '"', "ab1\\n" * 5_000),
+             ("password = " + "z9$" * 30_000, "z9$" * 30_000)]
 
 
 def test_whatever_is_assigned_to_a_credentials_name(spark):
@@ -59,3 +62,9 @@ def test_odd_texts(spark):
     found = secrets.find_secrets(docs, "0.0D").select("doc_id", secrets.redact(F.col("text"), F.col("findings")).alias("t"), "findings").collect()
     assert sorted(r.t or "" for r in found) == sorted(t or "" for _, t, _ in odd)
     assert sorted(len(r.findings or []) for r in found) == [0, 0, 1, 1, 1]
+
+
+def test_written_candidates_hold_no_value(spark):
+    docs = spark.createDataFrame([(text, "src") for text, _ in PASSWORDS], "text string, source string")
+    written = secrets.find_candidates(docs)
+    assert [f.name for f in written.schema if f.dataType.simpleString() == "string"] == []

@@ -1,5 +1,7 @@
 """Piece ids, decoding and prefix counts against the library itself."""
 
+from hashlib import sha256
+
 import numpy as np
 import pytest
 import sentencepiece
@@ -34,6 +36,13 @@ def test_ids_and_decoded_text_equal_the_librarys(docs, model, library):
         assert r.decoded == library.decode(expected), r.text
 
 
+def test_round_trip_in_one_step(docs, model, library):
+    for r in pieces.round_trip_pieces(docs, model, into="piece_ids").collect():
+        expected = library.encode(r.text or "", add_bos=True, add_eos=True)
+        assert np.frombuffer(r.piece_ids.ids, "<u4").tolist() == expected
+        assert r.piece_ids.decoded_sha256 == sha256(library.decode(expected).encode()).hexdigest()
+
+
 def test_whole_corpus_equals_the_librarys(spark, sf001, model, library):
     for r in pieces.encode_pieces(spark.read.parquet(f"{sf001}/documents.parquet"), model, begin=False, end=False).collect():
         assert np.frombuffer(r.piece_ids, "<u4").tolist() == library.encode(r.text)
