@@ -52,10 +52,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of each document, packed, with a digest of the text that they decode to."""
-    model = pieces.read_model()
-    decoded = pieces.decode_pieces(pieces.encode_pieces(docs, model).drop("text"), model)
-    return decoded.select("doc_id", "lang", "source", (F.octet_length("piece_ids") / 4).cast("bigint").alias("n_tokens"),
-                          "piece_ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    found = pieces.round_trip_pieces(docs, pieces.read_model(), into="_pieces")
+    return found.select("doc_id", "lang", "source", (F.octet_length("_pieces.ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.col("_pieces.ids").alias("piece_ids"), "_pieces.decoded_sha256")
 
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
