@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from postlens.operators.ranking import materialise
 
 
+PARTS = 64  # parts that a node's links are dealt into, so that no task gets all those of a large group
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The smallest node that each linked node can reach: columns ``node`` and ``component``.
 
@@ -37,9 +40,10 @@ def _towards_smallest(links: DataFrame, own: bool = False) -> DataFrame:
     With ``own`` the links lead from a node to smaller ones only, and the node
     itself is linked too; else only neighbours above the node are.
     """
-    smallest = links.groupBy("a").agg(F.min("b").alias("low"))
-    smallest = smallest.select("a", F.least("a", "low").alias("low"))
-    pairs = links.join(smallest, "a")
+    links = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    smallest = links.groupBy("a").agg(F.min("b").alias("low"), F.collect_set("part").alias("parts"))
+    smallest = smallest.select("a", F.least("a", "low").alias("low"), "parts")
+    pairs = links.join(smallest.select("a", "low", F.explode("parts").alias("part")), ["a", "part"])
     if own:
         return pairs.select(F.col("b").alias("a"), F.col("low").alias("b")).union(smallest.select("a", "low"))
     return pairs.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

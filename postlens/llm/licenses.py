@@ -66,7 +66,9 @@ def scan_licenses(docs: DataFrame, keep: list[str], templates: list[Template] =
 
     Every input row gives one row, repeated rows too.  Null texts count as empty.  The
     text is lower-cased; words are runs of letters, digits and non-ASCII characters.
+    A kept column named ``into`` is replaced.
     """
+    keep = [name for name in keep if name.lower() != into.lower()]
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "")
     texts = [t.text.split() for t in templates]
     vocabulary = sorted({w for t in texts for w in t})

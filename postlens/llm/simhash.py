@@ -60,7 +60,11 @@ def fingerprint_of(text: bytes, size: int = SHINGLE_WORDS) -> int:
 
 def add_fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS, text: str = "text",
                      into: str = "fingerprint") -> DataFrame:
-    """Add each text's fingerprint as a BIGINT; a null text has fingerprint zero."""
+    """Add each text's fingerprint as a BIGINT; a null text has fingerprint zero.
+
+    Rows, repeated ones too, and other columns stay; an existing column named ``into`` is
+    replaced.
+    """
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -153,7 +157,8 @@ def near_duplicates(rows: DataFrame, id_column: str = "doc_id", max_bits: int =
 
     ``rows`` has fingerprints from ``add_fingerprints`` and is read twice, so pass
     a written table.  Repeated rows are kept and share a group.  Null ids belong to
-    groups but name none: a group without any id has null.
+    groups but name none: a group without any id has null.  Other columns stay; an
+    existing column named ``into`` is replaced.
     """
     lowest = rows.groupBy(F.col(fingerprint).alias("print")).agg(F.min(id_column).alias("low"))
     lowest = materialise(lowest, "fingerprints")
@@ -163,4 +168,6 @@ def near_duplicates(rows: DataFrame, id_column: str = "doc_id", max_bits: int =
     grouped = grouped.withColumn("part", F.pmod(F.xxhash64("print"), F.lit(GROUP_PARTS)))
     names = grouped.groupBy("group").agg(F.min("low").alias(into), F.collect_set("part").alias("parts"))
     named = grouped.join(names.select("group", into, F.explode("parts").alias("part")), ["group", "part"]).select("print", into)
-    return rows.drop(into).join(named, F.col(fingerprint) == F.col("print"), "left").drop("print")
+    rows = rows.drop(into)
+    key = "_" * (1 + max(map(len, rows.columns))) + "print"  # no column of the rows is that long
+    return rows.join(named.withColumnRenamed("print", key), F.col(fingerprint) == F.col(key), "left").drop(key)

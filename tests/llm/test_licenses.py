@@ -45,3 +45,9 @@ def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "mit license")], "doc_id long, text string")
     plan = licenses.scan_licenses(docs, ["doc_id"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_kept_column_of_the_same_name_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "under the MIT license", "old")], "doc_id long, text string, licenses string")
+    found = licenses.scan_licenses(docs, docs.columns)
+    assert found.columns == ["doc_id", "text", "licenses"] and found.first().licenses.labels == ["mit"]

@@ -61,3 +61,10 @@ def test_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (201, 200), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(101)} | {200: 200, 201: 200}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    rows = spark.createDataFrame([(7, 1, 5, "a"), (9, 3, 6, "b")], "doc_id long, fingerprint long, print long, component_id string")
+    rows = rows.selectExpr("*", "print as low", "print as node", "print as part", "print as `group`")
+    found = simhash.near_duplicates(rows).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.print, r.low, r.node, r.part, r.group, r.component_id) for r in found] == [(7, 5, 5, 5, 5, 5, 7), (9, 6, 6, 6, 6, 6, 7)]
