@@ -26,11 +26,9 @@ FACEBOOK_WEEKEND_DAYS = [0, 6, 7]
 
 # ISO-8601 instant: date, 'T', time with optional fraction, then Z or +hh:mm.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
-_LONG_MIN = -9223372036854775808.0
-_LONG_LIMIT = 9223372036854775808.0
 
 
 def trimmed(c: Column) -> Column:
@@ -55,19 +53,15 @@ def parse_int(c: Column, default: int | None = 0) -> Column:
     Missing cells, null tokens, anything that is not a decimal number, and
     values outside BIGINT give ``default`` (``None`` keeps them null).  Plain
     integers are cast directly so values above 2**53 stay exact; decimals
-    keep their integer digits; only exponent forms go through DOUBLE.
+    keep their integer digits; exponent forms are read as exact decimals.
     """
     t = trimmed(c)
     plain = t.rlike(_PLAIN_DECIMAL)
     integer_digits = F.regexp_extract(t, _LEADING_INTEGER, 1)
-    as_double = t.try_cast("double")
     from_plain = F.when(integer_digits == "", F.lit(0).cast("long")).otherwise(
         integer_digits.try_cast("long")
     )
-    from_exponent = F.when(
-        (as_double >= F.lit(_LONG_MIN)) & (as_double < F.lit(_LONG_LIMIT)),
-        as_double.try_cast("long"),
-    )
+    from_exponent = t.try_cast("decimal(38,18)").try_cast("long")
     slow = F.when(t.rlike(DECIMAL_PATTERN), F.when(plain, from_plain).otherwise(from_exponent))
     # Most cells are plain integers: a direct cast reads them without any
     # pattern matching, and only the rest take the slow path.

@@ -41,6 +41,7 @@ MAPPED_COLUMNS = POST_COLUMNS + [("engagement_score", "bigint")]
 
 # Trending exports are video lists only when the file name ends like this.
 TRENDING_FILE_SUFFIX = "videos.csv"
+FILES_BY_NAME = 1_000
 
 
 def _project(df: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -216,12 +217,15 @@ def trending_file_status(trending: DataFrame) -> DataFrame:
 def readable_trending_rows(trending: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Rows of trending files whose status is 'read'.
 
-    The file status table has one row per source file; adaptive execution
-    chooses the join by its measured size.
+    The names of up to ``FILES_BY_NAME`` files become a filter of the scan, so that the
+    feed is not shuffled by file, of which a few hold most rows.  Longer lists are joined.
     """
     status = trending_file_status(trending) if status is None else status
     read = status.filter(F.col("status") == "read").select("src_file")
-    return trending.join(read, "src_file", "left_semi")
+    names = [r["src_file"] for r in read.limit(FILES_BY_NAME + 1).collect()]
+    if len(names) > FILES_BY_NAME:
+        return trending.join(read, "src_file", "left_semi")
+    return trending.filter(F.col("src_file").isin(names))
 
 
 def normalise_youtube_trending(trending: DataFrame, status: DataFrame | None = None) -> DataFrame:

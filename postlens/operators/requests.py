@@ -44,7 +44,6 @@ CHANGEABLE_FEATURES = [
 STRONG_CONFIDENCE = 0.8
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
-_INTEGRAL_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
 
 def _in_range(name: str, v: Column) -> Column:
@@ -69,8 +68,11 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     (hour 0-23, weekday 1-7, flags 0/1, counts 0..2^63-1).  is_weekend
     (weekday 6 or 7) and is_peak_hour follow from passed fields.
     """
-    parsed = F.expr(f"try_parse_json(`{body}`)")
-    staged = requests.withColumn("_v", parsed).withColumn(
+    # The parser stops after the first value.  As the first of two members of an array, a body
+    # with anything after its object leaves the array broken or with other members.
+    parsed = F.expr(f"try_parse_json(concat('[', `{body}`, ',1]'))")
+    whole = F.expr("try_variant_get(_v, '$[1]', 'int') = 1 and variant_get(_v, '$[2]') is null")
+    staged = requests.withColumn("_v", parsed).withColumn("_v", F.when(whole, F.expr("variant_get(_v, '$[0]')"))).withColumn(
         "_raw",
         F.from_json(
             F.col(body),
@@ -90,7 +92,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
             ok = ~missing & typed_ok
             code = F.when(missing, F.lit(f"missing:{name}")).when(~typed_ok, F.lit(f"type:{name}"))
         else:
-            typed_ok = vtype.rlike(_INTEGRAL_VARIANT) & F.col(f"_raw.`{name}`").rlike(_INTEGER_TEXT)
+            typed_ok = (vtype != "STRING") & F.col(f"_raw.`{name}`").rlike(_INTEGER_TEXT)
             value = F.expr(f"try_variant_get(_v, '$.{name}', 'bigint')")
             in_range = _in_range(name, value)
             ok = ~missing & typed_ok & in_range

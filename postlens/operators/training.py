@@ -11,6 +11,7 @@ distributed Spark jobs, and only metrics come back.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -103,30 +104,31 @@ def evaluate(scored: DataFrame, with_auc: bool = True) -> Evaluation:
     return Evaluation(n, 2 * tp / max(1, 2 * tp + fp + fn), (tp + tn) / max(1, n), auc)
 
 
-def cross_validate(names: list[str], rows: DataFrame, keys: list[str], k: int,
-                   parallelism: int = 10) -> list[dict]:
-    """One result per classifier and fold: fit on the other folds, score the held-out one.
+def cross_validate(tasks: list[tuple[str, int]], rows: DataFrame, keys: list[str], done: Callable[[dict], None],
+                   parallelism: int = 10) -> None:
+    """For each (classifier, fold), fit on the other folds and score the held-out one.
 
     Each fold's preprocessor is fitted once, on the other folds, and shared by
-    the classifiers.  All (classifier, fold) fits are submitted to one pool, so
-    small Spark jobs of different fits interleave and keep the executors busy.
+    the classifiers.  All fits are submitted to one pool, so small Spark jobs of
+    different fits interleave and keep the executors busy.  ``done`` gets each
+    result as soon as it is there, from the pool's threads.
     """
     def prepare(fold: int) -> tuple[PipelineModel, DataFrame, int]:
         train = rows.filter(F.col("fold") != fold)
         stage = PostPreprocessor(categoricalCols=list(CATEGORICAL), numericCols=list(NUMERIC), outputCol="features")
         return PipelineModel([stage.fit(train)]), train, train.count()
 
-    def one(task: tuple[str, int]) -> dict:
+    def one(task: tuple[str, int]) -> None:
         name, fold = task
         start = time.time()
         prepared, train, n_train = folds[fold]
         model = PipelineModel([prepared, classifier(name, n_train).fit(prepared.transform(train))])
         held = evaluate(predict(model, rows.filter(F.col("fold") == fold), keys + [TARGET]))
         fitted = evaluate(predict(model, train, keys + [TARGET]), with_auc=False)
-        return {"model": name, "fold": fold, "n_held_out": held.n, "f1": held.f1, "accuracy": held.accuracy,
-                "auc": held.auc, "train_f1": fitted.f1, "seconds": time.time() - start}
+        done({"model": name, "fold": fold, "n_held_out": held.n, "f1": held.f1, "accuracy": held.accuracy,
+              "auc": held.auc, "train_f1": fitted.f1, "seconds": time.time() - start})
 
-    tasks = [(name, fold) for name in names for fold in range(k)]
+    needed = sorted({fold for _, fold in tasks})
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        folds = list(pool.map(prepare, range(k)))
-        return list(pool.map(one, tasks))
+        folds = dict(zip(needed, pool.map(prepare, needed)))
+        list(pool.map(one, tasks))

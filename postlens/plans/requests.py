@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.operators import requests as R
+from postlens.operators import training as TR
+from postlens.operators.drift import monthly_drift, utc_month
+from postlens.operators.features import engineer_features
+from postlens.operators.posting_times import plan_times
 from postlens.operators.trees import read_ensembles
+from postlens.plans import training
+from postlens.plans.cleaning import build_post_table
 from postlens.plans.stored_models import model_table
 from postlens.session import new_output_dir
 
@@ -90,3 +96,38 @@ def explain_in_words(spark: SparkSession, folder: str) -> DataFrame:
         "request_id", "received_at", "strength", "driver_1", "driver_1_shap",
         "driver_2", "driver_2_shap", "suggest_feature", "reason",
     )
+
+
+def score_requests_with_trained_model(spark: SparkSession, folder: str, name: str = training.DEFAULT_MODEL,
+                                      output: str | None = None) -> DataFrame:
+    """Answer every valid request with the classifier trained on the posts without view counts.
+
+    The model is fitted once for each version of the posts, saved, and reloaded to answer.
+    Platforms and post types are taken as sent; those that no post has share one code.
+    Writes ``<output>/quarantine`` (invalid rows with their errors).
+    """
+    out = output or new_output_dir(spark, "trained-requests")
+    validated = R.validate_requests(read_requests(spark, folder))
+    validated.filter(~F.col("valid")).select("request_id", "received_at", "sent_at", "errors").write.parquet(f"{out}/quarantine")
+    asked = engineer_features(validated.filter("valid").withColumn("total_views", F.lit(0)), tuple(RESPONSE_KEYS))
+    scored = TR.predict(training.refit_without_views(spark, folder, name), asked, RESPONSE_KEYS)
+    high = F.col("prediction") == 1
+    return scored.select(*RESPONSE_KEYS, F.col("prediction").alias("engagement_class"), F.when(high, "HIGH").otherwise("LOW").alias("label"),
+                         F.when(high, F.col("p_high")).otherwise(1 - F.col("p_high")).alias("confidence"), "p_high")
+
+
+def plan_posting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid request the weekday and hour with the highest predicted chance of HIGH engagement."""
+    valid = R.validate_requests(read_requests(spark, folder)).filter("valid")
+    return plan_times(valid, request_model(spark, folder), RESPONSE_KEYS)
+
+
+def request_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's requests have moved from the posts, field by field.
+
+    Redelivered requests count once, those without a send time not at all.
+    """
+    once = read_requests(spark, folder).where("sent_at is not null").dropDuplicates(["request_id", "sent_at", "body"])
+    valid = R.validate_requests(once).filter("valid").withColumn("month", utc_month(F.col("sent_at")))
+    numbers = [n for n, _ in R.REQUEST_FIELDS if n not in R.TEXT_FIELDS]
+    return monthly_drift(valid, build_post_table(spark, folder), numbers, sorted(R.TEXT_FIELDS))

@@ -24,7 +24,7 @@ from postlens.operators.features import CATEGORICAL, FEATURES, NUMERIC, TARGET,
 from postlens.operators.preprocess import PREFIX
 from postlens.operators.ranking import materialise, running_totals
 from postlens.plans.features import SEED, feature_table
-from postlens.session import input_fingerprint, list_entries, new_output_dir, path_exists, reuse_or_build, shared_dir
+from postlens.session import built_path, input_fingerprint, new_output_dir, path_exists, reuse_or_build, shared_dir
 from postlens.sources.feeds import FEED_TABLES
 
 KEYS = ["feed", "rec_no"]
@@ -71,13 +71,23 @@ def _test(spark, folder):
     return prepared_rows(spark, folder).filter(F.col("split") == "test")
 
 
-def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Per classifier and fold: held-out F1, accuracy, AUC, training F1 and seconds."""
-    def build(path: str) -> None:
-        results = TR.cross_validate(TR.MODEL_NAMES, _train(spark, folder), KEYS, FOLDS)
-        spark.createDataFrame(results, CV_SCHEMA).coalesce(1).write.parquet(path)
+def cross_validate_models(spark: SparkSession, folder: str, names: list[str] = TR.MODEL_NAMES) -> DataFrame:
+    """Per classifier and fold: held-out F1, accuracy, AUC, training F1 and seconds.
+
+    Each result is stored by itself as soon as it is there.  A comparison that was
+    stopped goes on with the fits that are missing.
+    """
+    ledger = f"{run_folder(spark, folder)}/cv"
+    tasks = [(name, fold) for name in names for fold in range(FOLDS)]
 
-    return spark.read.parquet(reuse_or_build(spark, f"{run_folder(spark, folder)}/cv", build))
+    def save(result: dict) -> None:
+        reuse_or_build(spark, f"{ledger}/{result['model']}-{result['fold']}",
+                       lambda path: spark.createDataFrame([result], CV_SCHEMA).coalesce(1).write.parquet(path))
+
+    missing = [(name, fold) for name, fold in tasks if built_path(spark, f"{ledger}/{name}-{fold}") is None]
+    if missing:
+        TR.cross_validate(missing, _train(spark, folder), KEYS, save)
+    return spark.read.schema(CV_SCHEMA).parquet(*[built_path(spark, f"{ledger}/{name}-{fold}") for name, fold in tasks])
 
 
 def summarise_cv(cv: DataFrame) -> DataFrame:
@@ -126,6 +136,11 @@ def refit(spark: SparkSession, folder: str, name: str, numeric: list[str] = NUME
     return PipelineModel.load(refit_path(spark, folder, name, numeric, tag))
 
 
+def refit_without_views(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> PipelineModel:
+    """As ``refit``, without the view counts that nobody knows before publication."""
+    return refit(spark, folder, name, [n for n in NUMERIC if n not in VIEW_FEATURES], f"{name}_no_views")
+
+
 def _fit_job(name: str, job_name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         model = refit(spark, folder, name)
@@ -203,10 +218,7 @@ def train_compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_model_path(spark: SparkSession, folder: str) -> str | None:
     """The run's saved winner, or None when the comparison has not saved one."""
-    for entry in list_entries(spark, f"{run_folder(spark, folder)}/models/best"):
-        if _exists(spark, f"{entry}/{MODEL_DONE}"):
-            return entry
-    return None
+    return built_path(spark, f"{run_folder(spark, folder)}/models/best", MODEL_DONE)
 
 
 def batch_score_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -225,12 +237,11 @@ def batch_score_saved_model(spark: SparkSession, folder: str, model_path: str |
 
 def leakage_ablation(spark: SparkSession, folder: str, name: str = DEFAULT_MODEL) -> DataFrame:
     """The named classifier trained with and without view features, compared on the test posts."""
-    no_views = [n for n in NUMERIC if n not in VIEW_FEATURES]
     rows = []
-    for label, numeric, tag in (("all", NUMERIC, name), ("no_views", no_views, f"{name}_no_views")):
-        model = refit(spark, folder, name, numeric, tag)
+    for label, model, n_views in (("all", refit(spark, folder, name), 0),
+                                  ("no_views", refit_without_views(spark, folder, name), len(VIEW_FEATURES))):
         ev = TR.evaluate(TR.predict(model, _test(spark, folder), KEYS + [TARGET]))
-        rows.append((label, len(CATEGORICAL) + len(numeric), ev.f1, ev.accuracy, ev.auc))
+        rows.append((label, len(CATEGORICAL + NUMERIC) - n_views, ev.f1, ev.accuracy, ev.auc))
     return spark.createDataFrame(rows, "feature_set string, n_features int, f1 double, accuracy double, auc double")
 
 
@@ -271,10 +282,11 @@ def permutation_importance(spark: SparkSession, folder: str, name: str = DEFAULT
 
 
 def explain_trained_model(spark: SparkSession, folder: str, output: str | None = None,
-                          name: str = DEFAULT_MODEL) -> DataFrame:
-    """Attribute the named classifier's output for every post to its 20 preprocessed features.
+                          name: str | None = None) -> DataFrame:
+    """Attribute a trained classifier's output for every post to its 20 preprocessed features.
 
-    Trees get exact path-dependent Shapley values (log-odds for
+    This is the named classifier, or else the winner that the comparison saved, or else the
+    default preset.  Trees get exact path-dependent Shapley values (log-odds for
     boosted trees, P(HIGH) for a forest); a linear model gets
     coefficient x (value - training mean).  Writes mean |SHAP| per feature
     in declared order and the top-5 summary under ``output``.
@@ -285,7 +297,7 @@ def explain_trained_model(spark: SparkSession, folder: str, output: str | None =
     from postlens.operators.mllib_trees import ensemble_from_saved
     from postlens.operators.treeshap import explode_shap, tree_shap_wide
 
-    path = refit_path(spark, folder, name)
+    path = (None if name else saved_model_path(spark, folder)) or refit_path(spark, folder, name or DEFAULT_MODEL)
     model = PipelineModel.load(path)
     pre, clf = model.stages[0], model.stages[-1]
     names = pre.feature_names()

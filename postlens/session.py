@@ -73,7 +73,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
-_BUILD_LOCK = threading.RLock()
+# One lock for each folder, so that different tables and models are built side by side.
+_BUILD_LOCKS: dict[str, threading.RLock] = {}
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
@@ -88,6 +89,11 @@ def list_entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
+def built_path(spark: SparkSession, base: str, done: str = "_SUCCESS") -> str | None:
+    """Path of the first complete copy under ``base``, if there is one."""
+    return next((entry for entry in list_entries(spark, base) if path_exists(spark, f"{entry}/{done}")), None)
+
+
 def reuse_or_build(spark: SparkSession, base: str, build, done: str = "_SUCCESS") -> str:
     """Path of a complete copy under ``base``, building a new one if there is none.
 
@@ -95,10 +101,10 @@ def reuse_or_build(spark: SparkSession, base: str, build, done: str = "_SUCCESS"
     counts once ``<copy>/<done>`` exists.  Nothing is overwritten or removed,
     so an interrupted attempt is simply left aside.
     """
-    with _BUILD_LOCK:
-        for entry in list_entries(spark, base):
-            if path_exists(spark, f"{entry}/{done}"):
-                return entry
+    with _BUILD_LOCKS.setdefault(base, threading.RLock()):
+        known = built_path(spark, base, done)
+        if known is not None:
+            return known
         path = f"{base}/{uuid.uuid4().hex[:12]}"
         build(path)
         return path

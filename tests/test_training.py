@@ -54,10 +54,47 @@ def test_evaluation_and_ablation(spark, sf001, run):
     assert ab["all"]["n_features"] == 20 and ab["no_views"]["n_features"] == 18
 
 
+def check_sums(spark, folder, totals, path):
+    """Base and attributions add up to log-odds, or for a forest to P(HIGH)."""
+    forest = "Forest" in type(PipelineModel.load(path).stages[-1]).__name__
+    output = F.col("total") if forest else 1 / (1 + F.exp(-F.col("total")))
+    scored = totals.join(J.batch_score_saved_model(spark, folder, path), J.KEYS)
+    assert scored.count() == totals.count()
+    assert scored.agg(F.max(F.abs(output - F.col("p_high")))).first()[0] < 1e-6
+
+
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "logistic_regression"])
+def test_attributions_of_each_kind_of_model(spark, sf001, tmp_path, name):
+    long = J.explain_trained_model(spark, sf001, str(tmp_path / "x"), name)
+    check_sums(spark, sf001, long.groupBy(*J.KEYS).agg((F.first("base") + F.sum("shap")).alias("total")), J.refit_path(spark, sf001, name))
+
+
+def test_a_stopped_comparison_goes_on_where_it_ended(spark, tmp_path, monkeypatch):
+    asked = []
+
+    def fits(tasks, rows, keys, done):
+        asked.append(tasks)
+        for name, fold in tasks[:3]:
+            done({"model": name, "fold": fold, "n_held_out": 1, "f1": 0.5, "accuracy": 0.5, "auc": None, "train_f1": 0.5, "seconds": 1.0})
+        if len(tasks) > 3:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(J.TR, "cross_validate", fits)
+    monkeypatch.setattr(J, "run_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(J, "_train", lambda *_: None)
+    with pytest.raises(RuntimeError):
+        J.cross_validate_models(spark, "", ["logistic_regression"])
+    found = J.cross_validate_models(spark, "", ["logistic_regression"]).collect()
+    assert sorted(r.fold for r in found) == [0, 1, 2, 3, 4] and list(map(len, asked)) == [5, 2]
+    J.cross_validate_models(spark, "", ["logistic_regression"])
+    assert len(asked) == 2
+
+
 def test_trained_attributions_add_up(spark, sf001, run, tmp_path):
     long = J.explain_trained_model(spark, sf001, str(tmp_path / "x"))
     per = long.groupBy(*J.KEYS).agg((F.first("base") + F.sum("shap")).alias("total"))
     assert per.count() == J.feature_table(spark, sf001).count()
+    check_sums(spark, sf001, per, J.saved_model_path(spark, sf001))
     assert long.groupBy(*J.KEYS).count().filter("count != 20").count() == 0
 
 
