@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from postlens.streaming.scoring import latest_rows
 from postlens.operators import requests as R
 from postlens.plans import requests as B
 from postlens.plans import streaming_jobs as S
@@ -56,3 +57,12 @@ def test_stream_of_a_folder_takes_new_files(spark, sf001, tmp_path):
     S.score_request_stream(spark, str(folder), out)
     requests.where(~half).repartition(2).write.mode("append").parquet(table)
     _same(S.score_request_stream(spark, str(folder), out), B.score_requests_batch(spark, sf001, str(tmp_path / "batch")))
+
+
+def test_attempts_that_stopped_halfway_are_passed_over(spark, tmp_path):
+    updates = spark.createDataFrame([(1, "old", 0), (2, "kept", 0)], "id int, value string, batch_id long")
+    updates.write.parquet(f"{tmp_path}/batch=0/attempt=a")
+    half = tmp_path / "batch=0" / "attempt=z"
+    updates.where("id = 1").coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(half))
+    spark.createDataFrame([(1, "new", 1)], updates.schema).write.parquet(f"{tmp_path}/batch=1/attempt=b")
+    assert sorted(tuple(r) for r in latest_rows(spark, str(tmp_path), ["id"]).collect()) == [(1, "new"), (2, "kept")]
