@@ -186,3 +186,8 @@ def tag_count(c: Column) -> Column:
         F.when(c.isNull() | (c == "") | (c == "[none]"), F.lit(0).cast("long"))
         .otherwise(F.size(F.split(c, r"\|", -1)).cast("long"))
     )
+
+
+def short_date(c: Column) -> Column:
+    """A date written yy.dd.mm, years 2000 to 2099; null if there is no such date."""
+    return F.when(c.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"), F.try_to_timestamp(c, F.lit("yy.dd.MM")).cast("date"))

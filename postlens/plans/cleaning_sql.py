@@ -15,7 +15,7 @@ def _trim(c: str) -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
 
-def _int(c: str, default: str | int | None = 0) -> str:
+def whole_number(c: str, default: str | int | None = 0) -> str:
     t = _trim(c)
     whole = f"regexp_extract({t}, '^([+-]?[0-9]+)', 1)"
     dbl = f"TRY_CAST({t} AS DOUBLE)"
@@ -67,16 +67,16 @@ def _tail(likes: str, comments: str, shares: str, views: str) -> str:
 FACEBOOK_SELECT = f"""
 SELECT 'facebook' AS feed, rec_no, 'facebook' AS platform,
   CASE type WHEN 'Photo' THEN 'Photo' WHEN 'Video' THEN 'Video' WHEN 'Link' THEN 'Link' ELSE 'Text' END AS post_type,
-  CAST({_int('post_hour', 12)} AS INTEGER) AS post_hour,
-  CAST({_int('post_weekday', 1)} AS INTEGER) AS post_weekday,
-  CASE WHEN {_int('post_weekday', None)} IN (0, 6, 7) THEN 1 ELSE 0 END AS is_weekend,
-  {_peak(_int('post_hour', None))} AS is_peak_hour,
+  CAST({whole_number('post_hour', 12)} AS INTEGER) AS post_hour,
+  CAST({whole_number('post_weekday', 1)} AS INTEGER) AS post_weekday,
+  CASE WHEN {whole_number('post_weekday', None)} IN (0, 6, 7) THEN 1 ELSE 0 END AS is_weekend,
+  {_peak(whole_number('post_hour', None))} AS is_peak_hour,
   CASE WHEN type IN ('Photo', 'Video') THEN 1 ELSE 0 END AS has_media,
   CASE WHEN type = 'Video' THEN 1 ELSE 0 END AS is_video,
-  CAST({_int('paid')} AS INTEGER) AS is_paid,
+  CAST({whole_number('paid')} AS INTEGER) AS is_paid,
   0::BIGINT AS caption_length, 0::BIGINT AS hashtag_count,
-  {_int('page_total_likes')} AS follower_count,
-  {_tail(_int('"like"'), _int('comment'), _int('share'), _int('lifetime_post_total_reach'))}
+  {whole_number('page_total_likes')} AS follower_count,
+  {_tail(whole_number('"like"'), whole_number('comment'), whole_number('share'), whole_number('lifetime_post_total_reach'))}
 FROM fb_posts
 """
 
@@ -84,9 +84,9 @@ TIKTOK_SELECT = f"""
 SELECT 'tiktok' AS feed, rec_no, 'tiktok' AS platform, 'Video' AS post_type,
   0 AS post_hour, 0 AS post_weekday, 0 AS is_weekend, 0 AS is_peak_hour,
   1 AS has_media, 1 AS is_video, 0 AS is_paid,
-  {_int('video_duration_sec')} AS caption_length, 0::BIGINT AS hashtag_count,
+  {whole_number('video_duration_sec')} AS caption_length, 0::BIGINT AS hashtag_count,
   (CASE WHEN lower(verified_status) = 'verified' THEN 1 ELSE 0 END)::BIGINT AS follower_count,
-  {_tail(_int('video_like_count'), _int('video_comment_count'), _int('video_share_count'), _int('video_view_count'))}
+  {_tail(whole_number('video_like_count'), whole_number('video_comment_count'), whole_number('video_share_count'), whole_number('video_view_count'))}
 FROM tiktok_videos
 """
 
@@ -102,9 +102,9 @@ SELECT 'twitter' AS feed, rec_no, 'twitter' AS platform,
   CASE WHEN lower(content_type) LIKE '%video%' OR lower(content_type) LIKE '%photo%'
          OR lower(content_type) LIKE '%image%' THEN 1 ELSE 0 END AS has_media,
   CASE WHEN lower(content_type) LIKE '%video%' THEN 1 ELSE 0 END AS is_video,
-  0 AS is_paid, {_int('wc')} AS caption_length, 0::BIGINT AS hashtag_count,
-  {_int('followers')} AS follower_count,
-  {_tail(_int('like_count'), _int('reply_count'), _int('retweet_count'), '0::BIGINT')}
+  0 AS is_paid, {whole_number('wc')} AS caption_length, 0::BIGINT AS hashtag_count,
+  {whole_number('followers')} AS follower_count,
+  {_tail(whole_number('like_count'), whole_number('reply_count'), whole_number('retweet_count'), '0::BIGINT')}
 FROM tweets
 """
 
@@ -113,7 +113,7 @@ SELECT 'youtube' AS feed, rec_no, 'youtube' AS platform, 'Video' AS post_type,
   {_time_parts('published_at')},
   1 AS has_media, 1 AS is_video, 0 AS is_paid, 0::BIGINT AS caption_length,
   {_tags('tags')} AS hashtag_count, 0::BIGINT AS follower_count,
-  {_tail(_int('likes'), _int('comment_count'), '0::BIGINT', _int('view_count'))}
+  {_tail(whole_number('likes'), whole_number('comment_count'), '0::BIGINT', whole_number('view_count'))}
 FROM yt_videos
 """
 
@@ -129,7 +129,7 @@ SELECT 'youtube_trending' AS feed, rec_no, 'youtube' AS platform, 'Video' AS pos
   {_time_parts('publish_time')},
   1 AS has_media, 1 AS is_video, 0 AS is_paid, 0::BIGINT AS caption_length,
   {_tags('tags')} AS hashtag_count, 0::BIGINT AS follower_count,
-  {_tail(_int('likes'), _int('comment_count'), '0::BIGINT', _int('views'))}
+  {_tail(whole_number('likes'), whole_number('comment_count'), '0::BIGINT', whole_number('views'))}
 FROM yt_trending
 WHERE src_file IN (SELECT src_file FROM ({TRENDING_FILE_STATUS_SELECT}) WHERE status = 'read')
 """
@@ -278,7 +278,7 @@ TRENDING_VIDEO_LIFETIME_SQL = f"""
 WITH rows AS (
   SELECT video_id, src_file, rec_no,
     CAST(try_strptime(trending_date, '%y.%d.%m') AS DATE) AS day,
-    {_int('views', None)} AS views
+    {whole_number('views', None)} AS views
   FROM yt_trending WHERE suffix(src_file, 'videos.csv') AND video_id IS NOT NULL
 ),
 per_video AS (

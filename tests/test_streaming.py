@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from postlens.operators import requests as R
 from postlens.plans import requests as B
 from postlens.plans import streaming_jobs as S
-from postlens.streaming.scoring import latest_rows
+from postlens.plans.streaming_sql import STREAMING_SQL
+from postlens.streaming.live_table import LiveTable
+from postlens.streaming.trending import keep_trending_table, read_trending_stream, trending_table
+from tests.compare import assert_same_rows
 
 
 def _same(a, b):
@@ -59,10 +62,43 @@ def test_stream_of_a_folder_takes_new_files(spark, sf001, tmp_path):
     _same(S.score_request_stream(spark, str(folder), out), B.score_requests_batch(spark, sf001, str(tmp_path / "batch")))
 
 
-def test_attempts_that_stopped_halfway_are_passed_over(spark, tmp_path):
-    updates = spark.createDataFrame([(1, "old", 0), (2, "kept", 0)], "id int, value string, batch_id long")
-    updates.write.parquet(f"{tmp_path}/batch=0/attempt=a")
-    half = tmp_path / "batch=0" / "attempt=z"
-    updates.where("id = 1").coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(half))
-    spark.createDataFrame([(1, "new", 1)], updates.schema).write.parquet(f"{tmp_path}/batch=1/attempt=b")
-    assert sorted(tuple(r) for r in latest_rows(spark, str(tmp_path), ["id"]).collect()) == [(1, "new"), (2, "kept")]
+def _largest(rows):
+    return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+
+def test_live_table_reads_a_bounded_number_of_complete_parts(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), "id int, value int", _largest, updates_per_snapshot=3)
+    assert table.read().count() == 0
+    for batch in range(8):
+        rows = spark.createDataFrame([(0, batch), (batch, 100 - batch)], "id int, value int")
+        table.add(rows, batch)
+        table.add(rows, batch)  # a batch repeated after a restart
+        assert len(table.parts()) <= 3
+        want = {i: 100 - i for i in range(batch + 1)}
+        assert {r.id: r.value for r in table.read().collect()} == want
+    # Writes that stopped halfway: an update and the next snapshot, both without their marker.
+    unmarked = spark.createDataFrame([(0, 999)], "id int, value int").coalesce(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{tmp_path}/updates/2/8/stopped")
+    unmarked.parquet(f"{tmp_path}/snapshots/3/stopped")
+    assert {r.id: r.value for r in table.read().collect()} == want
+
+
+def test_current_trending_videos(spark, sf001, tmp_path):
+    sql = STREAMING_SQL["current_trending_videos"]
+    assert_same_rows(S.current_trending_videos(spark, sf001).drop("title"), sql, sf001)
+    odd = sf001.replace("sf0.001", "odd")
+    assert_same_rows(S.current_trending_videos(spark, odd).drop("title"), sql, odd)
+
+
+def test_trending_table_whatever_the_order_of_files(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/yt_trending.parquet")
+    folder, out = str(tmp_path / "lists"), str(tmp_path / "out")
+    table = trending_table(spark, out, updates_per_snapshot=2)
+    rows.where("rec_no % 3 > 0").repartition(3).write.parquet(folder)
+    keep_trending_table(read_trending_stream(spark, folder), table, out)
+    rows.where("rec_no % 3 < 2").repartition(2).write.mode("append").parquet(folder)  # a third arrives twice
+    keep_trending_table(read_trending_stream(spark, folder), table, out)
+    got = table.read().withColumn("n_files", F.size("files").cast("bigint")).drop("files", "title")
+    assert len(table.parts()) <= 2
+    assert_same_rows(got, STREAMING_SQL["current_trending_videos"], sf001)
