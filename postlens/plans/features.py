@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlens.operators import exploration as X
 from postlens.operators import features as FE
 from postlens.operators import sampling as S
 from postlens.operators.preprocess import PREFIX, PostPreprocessor
+from postlens.operators.features import union_all
 from postlens.plans.cleaning import build_post_table
+from postlens.session import table_path
+from postlens.sources.feeds import FEED_OF_TABLE, read_feed
 
 # Rows of the standard sample for explanations.
 EXPLAIN_SAMPLE = 3000
@@ -68,3 +73,16 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 def sample_posts(spark: SparkSession, folder: str, size: int = EXPLAIN_SAMPLE) -> DataFrame:
     """A uniform sample of ``size`` posts without replacement, seed 42."""
     return S.sample_rows(build_post_table(spark, folder), size, seed=SEED)
+
+
+def explore_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What HIGH and LOW posts of each platform look like, and how well each feature tells them apart."""
+    return X.class_profile(feature_table(spark, folder))
+
+
+def suggest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """For each tag its five most frequent companions on HIGH videos."""
+    videos = union_all([read_feed(spark, table_path(folder, t), t).where("video_id IS NOT NULL").select(
+        F.lit(FEED_OF_TABLE[t]).alias("feed"), "rec_no", "video_id", "tags") for t in ("yt_videos", "yt_trending")])
+    posts = build_post_table(spark, folder).where("platform = 'youtube'").select("feed", "rec_no", FE.TARGET)
+    return X.tag_companions(X.tag_lists(videos.join(posts, ["feed", "rec_no"])))

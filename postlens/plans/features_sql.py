@@ -119,6 +119,41 @@ SELECT feed, rec_no, platform, post_type, post_hour, post_weekday, is_weekend, i
 FROM labelled ORDER BY {_hash('sample:42')}, feed, rec_no LIMIT 3000
 """
 
+EXPLORE_FEATURES_SQL = FEATURES_CTE + f"""
+, long AS ({" UNION ALL ".join(f"SELECT platform, engagement_class AS c, '{n}' AS feature, CAST({n} AS DOUBLE) AS value FROM feats" for n in NUMERIC)})
+, ranked AS (
+  SELECT *, rank() OVER (PARTITION BY platform, feature ORDER BY value)
+    + (count(*) OVER (PARTITION BY platform, feature, value) - 1) / 2.0 AS middle_rank
+  FROM long
+)
+SELECT platform, feature, count(*)::BIGINT AS n_posts,
+  avg(value) FILTER (WHERE c = 0) AS mean_low, avg(value) FILTER (WHERE c = 1) AS mean_high,
+  median(value) FILTER (WHERE c = 0) AS median_low, median(value) FILTER (WHERE c = 1) AS median_high,
+  CASE WHEN min(c) < max(c) THEN
+    (sum(middle_rank) FILTER (WHERE c = 1) - sum(c) * (sum(c) + 1) / 2.0) / (sum(c) * sum(1 - c)) END AS separation
+FROM ranked GROUP BY platform, feature
+"""
+
+SUGGEST_TAGS_SQL = STAGES_CTE + """
+, raw AS (
+  SELECT 'youtube' AS feed, rec_no, video_id, tags FROM yt_videos
+  UNION ALL SELECT 'youtube_trending', rec_no, video_id, tags FROM yt_trending
+), posts AS (
+  SELECT video_id, tags, engagement_class FROM raw JOIN labelled USING (feed, rec_no) WHERE video_id IS NOT NULL
+), classes AS (
+  SELECT video_id, max(engagement_class) AS high FROM posts GROUP BY video_id
+), video_tags AS (
+  SELECT DISTINCT video_id, lower(regexp_replace(replace(piece, '"', ''), '^\\s+|\\s+$', '', 'g')) AS tag
+  FROM (SELECT video_id, unnest(string_split(tags, '|')) AS piece FROM posts)
+), pairs AS (
+  SELECT a.tag, b.tag AS companion, sum(high)::BIGINT AS n_high, count(*)::BIGINT AS n_videos
+  FROM video_tags a JOIN video_tags b ON a.video_id = b.video_id AND a.tag <> b.tag JOIN classes c ON c.video_id = a.video_id
+  WHERE a.tag NOT IN ('', '[none]') AND b.tag NOT IN ('', '[none]') GROUP BY a.tag, b.tag
+)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY n_high DESC, companion) AS INTEGER) AS rank, companion, n_high, n_videos
+FROM pairs WHERE n_high > 0 QUALIFY rank <= 5
+"""
+
 FEATURES_SQL = {
     "engineer_features": ENGINEER_FEATURES_SQL,
     "impute_mode": IMPUTE_MODE_SQL,
@@ -129,4 +164,6 @@ FEATURES_SQL = {
     "stratified_split": STRATIFIED_SPLIT_SQL,
     "stratified_folds": STRATIFIED_FOLDS_SQL,
     "sample_posts": SAMPLE_POSTS_SQL,
+    "explore_features": EXPLORE_FEATURES_SQL,
+    "suggest_tags": SUGGEST_TAGS_SQL,
 }
