@@ -23,6 +23,16 @@ def drop_zero_engagement(posts: DataFrame, score_col: str = "engagement_score")
     return posts.filter(F.col(score_col) > 0)
 
 
+def feed_score_counts(mapped: DataFrame) -> DataFrame:
+    """Rows per (feed, platform, score), zero scores included, materialised.
+
+    Everything that cleaning needs to know about all rows: the thresholds and
+    the reports come from this table, so the feeds are scanned once for them.
+    """
+    counts = mapped.groupBy("feed", "platform", "engagement_score").agg(F.count(F.lit(1)).alias("_n"))
+    return materialise(counts, "score-counts")
+
+
 def platform_score_counts(nonzero: DataFrame, group_col: str = "platform",
                           score_col: str = "engagement_score") -> DataFrame:
     """Rows per (platform, score), materialised: the input of both statistics."""
@@ -56,11 +66,22 @@ def platform_thresholds(
 ) -> DataFrame:
     """Per platform: the trim cap over non-zero rows and the median over kept rows.
 
-    Both come from one table of score counts: the kept rows' counts are the
-    non-zero counts at or below the cap, so the raw rows are scanned once.
+    Both come from one table of score counts, so the raw rows are scanned once.
     One row per platform.
     """
-    counts = platform_score_counts(nonzero, group_col, score_col)
+    return thresholds_from_counts(platform_score_counts(nonzero, group_col, score_col), group_col, score_col, quantile)
+
+
+def thresholds_from_counts(
+    counts: DataFrame,
+    group_col: str = "platform",
+    score_col: str = "engagement_score",
+    quantile: float = OUTLIER_QUANTILE,
+) -> DataFrame:
+    """The thresholds of ``platform_thresholds`` from counts (``_n``) of non-zero scores.
+
+    The kept rows' counts are those at or below the cap.
+    """
     caps = platform_caps(counts, group_col, score_col, quantile)
     kept = counts.join(F.broadcast(caps), group_col).filter(F.col(score_col) <= F.col("platform_cap"))
     medians = platform_medians(kept.drop("platform_cap"), group_col, score_col)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.parsing import cell_kind, trimmed
@@ -34,34 +34,43 @@ NUMERIC_CELLS: dict[str, list[str]] = {
 }
 
 
-def platform_label_summary(labelled: DataFrame) -> DataFrame:
-    """Per platform: the median used for labelling and the LOW and HIGH counts."""
+def platform_label_summary(counts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per platform: the median used for labelling and the LOW and HIGH counts.
+
+    ``counts`` is the table of ``feed_score_counts``; ``thresholds`` has one row
+    per platform.
+    """
+    score, median = F.col("engagement_score"), F.col("platform_median")
+    kept = counts.join(F.broadcast(thresholds), "platform").filter((score > 0) & (score <= F.col("platform_cap")))
     return (
-        labelled.groupBy("platform")
+        kept.groupBy("platform")
         .agg(
             F.first("platform_median").cast("double").alias("median_score"),
-            F.count_if(F.col("engagement_class") == 0).cast("bigint").alias("n_low"),
-            F.count_if(F.col("engagement_class") == 1).cast("bigint").alias("n_high"),
+            _rows_where(score < median).alias("n_low"),
+            _rows_where(score >= median).alias("n_high"),
         )
         .orderBy("platform")
     )
 
 
-def cleaning_funnel(mapped: DataFrame, thresholds: DataFrame) -> DataFrame:
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("_n")).otherwise(0)).cast("bigint")
+
+
+def cleaning_funnel(counts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Rows per feed at each stage (raw, after zero-drop, after trim) plus 'all'.
 
-    The mapped rows are read once and every stage is counted in the same
-    pass.  ``thresholds`` has one row per platform.  A feed without rows
-    counts 0.
+    ``counts`` is the table of ``feed_score_counts``; ``thresholds`` has one row
+    per platform.  A feed without rows counts 0.
     """
     score = F.col("engagement_score")
     kept = (score > 0) & (score <= F.col("platform_cap"))
-    capped = mapped.join(F.broadcast(thresholds.select("platform", "platform_cap")), "platform", "left")
+    capped = counts.join(F.broadcast(thresholds.select("platform", "platform_cap")), "platform", "left")
     counted = capped.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("n_raw"), F.count_if(score > 0).alias("n_nonzero"), F.count_if(kept).alias("n_trimmed")
+        F.sum("_n").alias("n_raw"), _rows_where(score > 0).alias("n_nonzero"), _rows_where(kept).alias("n_trimmed")
     )
     zero = F.lit(0).cast("bigint")
-    feeds = mapped.sparkSession.range(1).select(
+    feeds = counts.sparkSession.range(1).select(
         F.explode(F.array(*map(F.lit, FEED_ORDER))).alias("feed"),
         zero.alias("n_raw"), zero.alias("n_nonzero"), zero.alias("n_trimmed"))
     stages = ("n_raw", "n_nonzero", "n_trimmed")

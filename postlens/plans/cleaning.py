@@ -20,8 +20,8 @@ from postlens.sources.posts import read_post_table, write_post_table
 class CleaningStages:
     """The intermediate tables of the cleaning pipeline, built on first use.
 
-    The per-platform thresholds (one row per platform) are computed once
-    and shared by the trim and the labelling.
+    The score counts are taken in one scan of the feeds.  The per-platform
+    thresholds (one row per platform) and the reports come from them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,9 +43,17 @@ class CleaningStages:
     def nonzero(self) -> DataFrame:
         return self._get("nonzero", lambda: L.drop_zero_engagement(self.mapped))
 
+    @property
+    def score_counts(self) -> DataFrame:
+        return self._get("score_counts", lambda: L.feed_score_counts(self.mapped))
+
     @property
     def thresholds(self) -> DataFrame:
-        return self._get("thresholds", lambda: L.platform_thresholds(self.nonzero))
+        def build() -> DataFrame:
+            nonzero = L.drop_zero_engagement(self.score_counts)
+            return L.thresholds_from_counts(nonzero.groupBy("platform", "engagement_score").agg(F.sum("_n").alias("_n")))
+
+        return self._get("thresholds", build)
 
     @property
     def trimmed(self) -> DataFrame:
@@ -138,13 +146,14 @@ def label_by_group_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def platform_label_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per platform: the HIGH threshold (median) and how many posts reach it."""
-    return A.platform_label_summary(cleaning_stages(spark, folder).labelled)
+    st = cleaning_stages(spark, folder)
+    return A.platform_label_summary(st.score_counts, st.thresholds)
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per feed at each cleaning stage, plus an 'all' row."""
     st = cleaning_stages(spark, folder)
-    return A.cleaning_funnel(st.mapped, st.thresholds)
+    return A.cleaning_funnel(st.score_counts, st.thresholds)
 
 
 def approx_platform_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +183,8 @@ def build_post_table(spark: SparkSession, folder: str, output: str | None = None
         stages = cleaning_stages(spark, folder)
         reports = {
             "files": N.trending_file_status(_feed(spark, folder, "yt_trending")),
-            "funnel": A.cleaning_funnel(stages.mapped, stages.thresholds),
-            "labels": A.platform_label_summary(stages.labelled),
+            "funnel": A.cleaning_funnel(stages.score_counts, stages.thresholds),
+            "labels": A.platform_label_summary(stages.score_counts, stages.thresholds),
         }
         for name, report in reports.items():
             report.coalesce(1).write.parquet(f"{path.rstrip('/')}-reports/{name}")

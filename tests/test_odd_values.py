@@ -8,6 +8,7 @@ from datetime import date
 from postlens.operators import normalise as N
 from postlens.operators import profile as A
 from postlens.operators import requests as R
+from postlens.operators.labels import feed_score_counts
 
 HUGE = 99999999999999999999
 
@@ -48,7 +49,7 @@ def test_exponent_cells_without_fraction(spark):
 def test_funnel_counts_feeds_without_rows(spark):
     mapped = spark.createDataFrame([("tiktok", "tiktok", s) for s in (0, 5, 50)], "feed string, platform string, engagement_score long")
     caps = spark.createDataFrame([("tiktok", 10.0)], "platform string, platform_cap double")
-    got = {r.feed: tuple(r)[1:] for r in A.cleaning_funnel(mapped, caps).collect()}
+    got = {r.feed: tuple(r)[1:] for r in A.cleaning_funnel(feed_score_counts(mapped), caps).collect()}
     assert got == {f: (0, 0, 0) for f in A.FEED_ORDER} | {"tiktok": (3, 2, 1), "all": (3, 2, 1)}
 
 

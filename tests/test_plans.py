@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from postlens.operators.explain import interaction_partner_scores
 from postlens.plans import cleaning, features, requests, stored_models
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -30,3 +31,17 @@ def test_windows_are_partitioned(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert all("], [], [" not in line for line in windows), windows
+
+
+@pytest.mark.parametrize("job", [cleaning.platform_label_summary, cleaning.cleaning_funnel])
+def test_reports_read_counts_instead_of_feeds(spark, sf001, job):
+    assert not any(path.startswith(f"file://{sf001}") for path in job(spark, sf001).inputFiles())
+
+
+def test_wide_rows_are_copied_for_one_shuffle_only(spark):
+    # Three invented posts with two features each.
+    rows = [("f", i, "m", [float(i), 1.0], [0.5, float(-i)]) for i in range(3)]
+    wide = spark.createDataFrame(rows, "feed string, rec_no long, model string, value array<double>, shap array<double>")
+    plan = _plan(interaction_partner_scores(wide, ["a", "b"], ["feed", "rec_no"], n_rows=3))
+    by_run = re.findall(r"Exchange hashpartitioning\(model#\d+, fi#\d+, run#\d+L?, \d+\), (\w+)", plan)
+    assert by_run == ["REPARTITION_BY_COL"], plan
