@@ -75,3 +75,24 @@ def test_bucketed_ranks_with_many_groups_match_direct(spark):
     direct = running_totals(df, ["g"], "v", tiebreak_cols=["id"], buckets=1).select(*cols)
     bucketed = running_totals(df, ["g"], "v", tiebreak_cols=["id"], buckets=16).select(*cols)
     assert sorted(direct.collect()) == sorted(bucketed.collect())
+
+
+def test_running_totals_plan_does_not_grow_with_buckets(spark):
+    from postlens.operators.ranking import running_totals
+
+    df = spark.range(5000).select((F.col("id") * 0.5).alias("v"))
+
+    def plan_length(buckets: int) -> int:
+        return len(running_totals(df, [], "v", buckets=buckets)._jdf.queryExecution().toString())
+
+    assert plan_length(1024) < 1.1 * plan_length(16)
+
+
+def test_running_totals_of_zeros_and_values_without_a_number(spark):
+    from postlens.operators.ranking import running_totals
+
+    values = [-0.0, 0.0, float("nan"), float("inf"), float("-inf"), 1.5, -2.0]
+    df = spark.createDataFrame([(values[k % 7], k) for k in range(700)], "v double, id long")
+    direct = running_totals(df, [], "v", tiebreak_cols=["id"], buckets=1).select("id", "position")
+    bucketed = running_totals(df, [], "v", tiebreak_cols=["id"], buckets=16).select("id", "position")
+    assert sorted(direct.collect()) == sorted(bucketed.collect())
