@@ -59,6 +59,15 @@ def _in_range(name: str, v: Column) -> Column:
     return F.coalesce(allowed, F.lit(False))
 
 
+def _worked_out(rows: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """The columns ``keep`` and the new ``columns``, each worked out once for a row.
+
+    A later filter on a plain projection would be moved before it, and would then
+    repeat a body's parsing for every place that reads a field.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add ``valid``, ``errors`` and the typed fields; drop the body.
 
@@ -72,14 +81,14 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     # with anything after its object leaves the array broken or with other members.
     parsed = F.expr(f"try_parse_json(concat('[', `{body}`, ',1]'))")
     whole = F.expr("try_variant_get(_v, '$[1]', 'int') = 1 and variant_get(_v, '$[2]') is null")
-    staged = requests.withColumn("_v", parsed).withColumn("_v", F.when(whole, F.expr("variant_get(_v, '$[0]')"))).withColumn(
-        "_raw",
-        F.from_json(
-            F.col(body),
-            "struct<" + ", ".join(f"`{n}`: string" for n, _ in REQUEST_FIELDS) + ">",
-            {"mode": "PERMISSIVE"},
-        ),
+    raw = F.from_json(
+        F.col(body),
+        "struct<" + ", ".join(f"`{n}`: string" for n, _ in REQUEST_FIELDS) + ">",
+        {"mode": "PERMISSIVE"},
     )
+    keep = [c for c in requests.columns if c != body]
+    staged = _worked_out(requests, keep, [parsed.alias("_v"), raw.alias("_raw")])
+    staged = _worked_out(staged, [*keep, "_raw"], [F.when(whole, F.expr("variant_get(_v, '$[0]')")).alias("_v")])
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     codes, values = [], {}
     for name, typ in REQUEST_FIELDS:
@@ -106,8 +115,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     errors = F.when(
         F.col("_v").isNull() | ~is_object, F.array(F.lit("malformed"))
     ).otherwise(F.array_compact(F.array(*codes)))
-    keep = [c for c in requests.columns if c != body]
-    out = staged.select(*keep, errors.alias("errors"), *[v.alias(n) for n, v in values.items()])
+    out = _worked_out(staged, keep, [errors.alias("errors"), *[v.alias(n) for n, v in values.items()]])
     hour, day = F.col("post_hour"), F.col("post_weekday")
     return out.select(
         *keep,

@@ -102,3 +102,10 @@ def test_trending_table_whatever_the_order_of_files(spark, sf001, tmp_path):
     got = table.read().withColumn("n_files", F.size("files").cast("bigint")).drop("files", "title")
     assert len(table.parts()) <= 2
     assert_same_rows(got, STREAMING_SQL["current_trending_videos"], sf001)
+
+
+def test_a_filter_on_validated_requests_parses_each_body_once(spark):
+    bodies = spark.createDataFrame([(1, "{}"), (2, None)], "request_id long, body string")
+    valid = R.validate_requests(bodies).where("valid")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("parsejson(") == 1
+    assert valid.count() == 0
