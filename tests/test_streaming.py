@@ -9,6 +9,7 @@ from postlens.plans import requests as B
 from postlens.plans import streaming_jobs as S
 from postlens.plans.streaming_sql import STREAMING_SQL
 from postlens.streaming.live_table import LiveTable
+from postlens.streaming.scoring import read_request_stream, run_to_end
 from postlens.streaming.trending import keep_trending_table, read_trending_stream, trending_table
 from tests.compare import assert_same_rows
 
@@ -104,6 +105,17 @@ def test_trending_table_whatever_the_order_of_files(spark, sf001, tmp_path):
     assert_same_rows(got, STREAMING_SQL["current_trending_videos"], sf001)
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
+    folder, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    rows = spark.range(40).selectExpr("id AS request_id", "timestamp'2024-01-01 00:00:00' AS received_at",
+                                      "timestamp'2024-01-01 00:00:00' AS sent_at", "'{}' AS body")
+    rows.repartition(4).write.parquet(folder)
+    seen = []
+    run_to_end(read_request_stream(spark, folder).writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+               .option("checkpointLocation", out).trigger(availableNow=True).start())
+    assert seen == [40]
+
+
 def test_a_filter_on_validated_requests_parses_each_body_once(spark):
     bodies = spark.createDataFrame([(1, "{}"), (2, None)], "request_id long, body string")
     valid = R.validate_requests(bodies).where("valid")
