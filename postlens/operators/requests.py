@@ -18,6 +18,7 @@ from postlens.functions.parsing import PEAK_HOURS
 from postlens.operators.features import NUMERIC, derived_columns
 from postlens.operators.trees import Ensemble, margin_expression
 from postlens.operators.treeshap import tree_shap_wide
+from postlens.session import spread
 
 # Request fields in validation order, with their output types.
 REQUEST_FIELDS: list[tuple[str, str]] = [
@@ -87,7 +88,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         {"mode": "PERMISSIVE"},
     )
     keep = [c for c in requests.columns if c != body]
-    staged = _worked_out(requests, keep, [parsed.alias("_v"), raw.alias("_raw")])
+    staged = _worked_out(spread(requests), keep, [parsed.alias("_v"), raw.alias("_raw")])
     staged = _worked_out(staged, [*keep, "_raw"], [F.when(whole, F.expr("variant_get(_v, '$[0]')")).alias("_v")])
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
     codes, values = [], {}

@@ -134,3 +134,9 @@ def test_trained_answers(spark, sf001, tmp_path):
         if r.platform not in ("facebook", "tiktok", "twitter", "youtube"):
             unseen.setdefault(tuple(r[n] for n, _ in R.REQUEST_FIELDS if n != "platform"), set()).add(answers[r.request_id])
     assert unseen and all(len(x) == 1 for x in unseen.values())
+
+
+def test_a_small_file_of_requests_is_many_tasks(spark):
+    one_task = spark.range(200, numPartitions=1).select(F.col("id").alias("request_id"), F.lit("{}").alias("body"))
+    rows = R.validate_requests(one_task).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 200 and max(r["count"] for r in rows) <= 100
