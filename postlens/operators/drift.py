@@ -30,6 +30,7 @@ def monthly_drift(requests: DataFrame, posts: DataFrame, numbers: list[str], tex
     one.  So the posts' running totals, taken once over the merged values, are only looked
     up there, and no month gets a copy of them.
     """
+    requests = materialise(requests.select(month, *numbers, *texts), "monthly-requests")
     sizes = materialise(requests.groupBy(month).agg(F.count("*").alias("n_requests")), "months")
     n_posts = posts.count()
 

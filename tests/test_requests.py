@@ -140,3 +140,18 @@ def test_a_small_file_of_requests_is_many_tasks(spark):
     one_task = spark.range(200, numPartitions=1).select(F.col("id").alias("request_id"), F.lit("{}").alias("body"))
     rows = R.validate_requests(one_task).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in rows) == 200 and max(r["count"] for r in rows) <= 100
+
+
+def test_drift_works_out_each_request_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def hour(i):
+        seen.add(1)
+        return i % 24
+
+    requests = spark.range(50).select(F.lit("2026-01-01").alias("month"), hour("id").alias("post_hour"), F.lit("tiktok").alias("platform"))
+    posts = spark.range(24).select(F.col("id").alias("post_hour"), F.lit("tiktok").alias("platform"))
+    rows = monthly_drift(requests, posts, ["post_hour"], ["platform"]).collect()
+    assert {r["field"]: r["n_requests"] for r in rows} == {"post_hour": 50, "platform": 50}
+    assert seen.value == 50
