@@ -96,3 +96,22 @@ def test_running_totals_of_zeros_and_values_without_a_number(spark):
     direct = running_totals(df, [], "v", tiebreak_cols=["id"], buckets=1).select("id", "position")
     bucketed = running_totals(df, [], "v", tiebreak_cols=["id"], buckets=16).select("id", "position")
     assert sorted(direct.collect()) == sorted(bucketed.collect())
+
+
+def test_comparison_scores_each_post_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def margin(i):
+        seen.add(1)
+        return float(i % 7 - 3)
+
+    posts = spark.range(60).select(F.when(F.col("id") < 30, "full").otherwise("no_views").alias("model"), margin("id").alias("margin"),
+                                   (F.col("id") % 2).cast("int").alias("engagement_class"))
+    scored = posts.withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    expected = {r["model"]: (r["f1"], r["accuracy"]) for r in M.binary_metrics(M.confusion_counts(scored, ["model"]), ["model"]).collect()}
+    monkeypatch.setattr(J, "scored_posts", lambda *_: scored)
+    before = seen.value
+    rows = J.compare_fixed_models(spark, "").collect()
+    assert {r["model"]: (r["f1"], r["accuracy"]) for r in rows} == expected
+    assert seen.value - before == 60
