@@ -101,3 +101,8 @@ def test_trained_attributions_add_up(spark, sf001, run, tmp_path):
 def test_permutation_importance(spark, sf001, run):
     rows = J.permutation_importance(spark, sf001).collect()
     assert 1 <= len(rows) <= 15
+
+
+def test_training_rows_are_dealt_evenly(spark, sf001):
+    sizes = [r["count"] for r in J.prepared_rows(spark, sf001).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 2 * sum(sizes) / len(sizes)
