@@ -21,7 +21,7 @@ from postlens.operators.trees import read_ensembles, score_with_ensembles
 from postlens.plans import training
 from postlens.plans.features import SEED, feature_table
 from postlens.plans.stored_models import model_table
-from postlens.session import new_output_dir, reuse_or_build, table_path
+from postlens.session import new_output_dir, reuse_or_build, spread, table_path
 from postlens.sources.feeds import read_feed, read_feeds
 
 BANDS = 10
@@ -90,7 +90,7 @@ def compare_platform_models(spark: SparkSession, folder: str, name: str = traini
 
 def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """How often predictions of each confidence are right, for each stored model and platform."""
-    scored = score_with_ensembles(feature_table(spark, folder), read_ensembles(model_table(spark, folder)), ["platform", TARGET])
+    scored = score_with_ensembles(spread(feature_table(spark, folder)), read_ensembles(model_table(spark, folder)), ["platform", TARGET])
     confidence = F.when(F.col("prediction") == 1, F.col("p_high")).otherwise(1 - F.col("p_high"))
     # Bands begin exactly at these bounds; a product of the confidence would miss some by rounding.
     band = sum((F.col("confidence") >= (BANDS + i) / (2 * BANDS)).cast("int") for i in range(1, BANDS))
