@@ -115,3 +115,10 @@ def test_comparison_scores_each_post_once(spark, monkeypatch):
     rows = J.compare_fixed_models(spark, "").collect()
     assert {r["model"]: (r["f1"], r["accuracy"]) for r in rows} == expected
     assert seen.value - before == 60
+
+
+def test_posts_are_dealt_over_all_cores_before_scoring(spark, sf001):
+    from postlens.plans import evaluation
+
+    for scored in (J.scored_posts(spark, sf001), evaluation.confidence_calibration(spark, sf001)):
+        assert "Repartition " in scored._jdf.queryExecution().optimizedPlan().toString()
