@@ -122,3 +122,13 @@ def test_posts_are_dealt_over_all_cores_before_scoring(spark, sf001):
 
     for scored in (J.scored_posts(spark, sf001), evaluation.confidence_calibration(spark, sf001)):
         assert "Repartition " in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_ranks_need_no_window_over_rows(spark):
+    from postlens.operators.ranking import ranks_with_ties
+
+    rows = spark.createDataFrame([("a", 1.0, 2), ("a", 1.0, 1), ("b", 0.0, 3), ("a", 0.5, 9)], "g string, v double, rec_no int")
+    ranked = ranks_with_ties(rows, ["g"], "v", ["rec_no"])
+    assert sorted(map(tuple, ranked.select("g", "position", "rec_no").collect())) == [("a", 1, 9), ("a", 2, 1), ("a", 3, 2), ("b", 1, 3)]
+    # The only window adds up the ranges' sizes.
+    assert "row_number" not in ranked._jdf.queryExecution().optimizedPlan().toString()
