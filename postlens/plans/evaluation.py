@@ -25,7 +25,8 @@ from postlens.session import new_output_dir, reuse_or_build, spread, table_path
 from postlens.sources.feeds import read_feed, read_feeds
 
 BANDS = 10
-FITS_AT_ONCE = 4
+# Each fit is hundreds of small jobs, whose bookkeeping takes memory on the Spark driver.
+FITS_AT_ONCE = 2
 
 
 def evaluate_unseen_posts(spark: SparkSession, folder: str, name: str = training.DEFAULT_MODEL) -> DataFrame:

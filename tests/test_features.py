@@ -59,3 +59,12 @@ def test_preprocessor_unseen_category_and_save(spark, tmp_path):
     model.write().save(path)
     again = type(model).load(path).transform(test).first()
     assert again[PREFIX + "platform"] == -1.0 and again[PREFIX + "hour_bin"] == 0.0
+
+
+def test_median_of_rows_without_a_group(spark):
+    from postlens.operators.ranking import exact_quantiles
+
+    rows = [(group, float(k % 7 * k)) for group in ("a", None) for k in range(101)]
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"median": 0.5}).collect()
+    middle = sorted(v for group, v in rows if group is None)[50]
+    assert {r["g"]: (r["n"], r["median"]) for r in found} == {"a": (101, middle), None: (101, middle)}
