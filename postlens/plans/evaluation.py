@@ -1,8 +1,10 @@
-"""Jobs that tell what the classifiers are worth: on unseen posts, by platform, by confidence."""
+"""Jobs that tell what the classifiers are worth: on unseen posts, by platform, by confidence.
 
-from __future__ import annotations
+Several classifiers are fitted one after the other: each fit is hundreds of Spark jobs, and
+the bookkeeping of fits side by side adds up in the Spark driver's memory.
+"""
 
-from concurrent.futures import ThreadPoolExecutor
+from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,6 @@ from postlens.session import new_output_dir, reuse_or_build, spread, table_path
 from postlens.sources.feeds import read_feed, read_feeds
 
 BANDS = 10
-# Each fit is hundreds of small jobs, whose bookkeeping takes memory on the Spark driver.
-FITS_AT_ONCE = 2
 
 
 def evaluate_unseen_posts(spark: SparkSession, folder: str, name: str = training.DEFAULT_MODEL) -> DataFrame:
@@ -56,7 +56,7 @@ def evaluate_unseen_posts(spark: SparkSession, folder: str, name: str = training
 def compare_platform_models(spark: SparkSession, folder: str, name: str = training.DEFAULT_MODEL) -> DataFrame:
     """One classifier for each platform against the one for all, on the same test posts.
 
-    The platforms' models are fitted side by side and saved.
+    The platforms' models are fitted one after the other and saved.
     """
     rows = training.prepared_rows(spark, folder)
     by_class = rows.groupBy("platform").agg(
@@ -72,8 +72,7 @@ def compare_platform_models(spark: SparkSession, folder: str, name: str = traini
         return row.platform, PipelineModel.load(
             reuse_or_build(spark, f"{training.run_folder(spark, folder)}/models/{folder_name}", build, training.MODEL_DONE))
 
-    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
-        own = dict(pool.map(fit, [r for r in by_class if r.classes == 2]))
+    own = dict(fit(r) for r in by_class if r.classes == 2)
     test = rows.where("split = 'test'")
     keep = training.KEYS + ["platform", TARGET]
     out = spark.createDataFrame([(r.platform, r.n_posts, r.n_train, r.n_test) for r in by_class],
@@ -140,8 +139,7 @@ def predict_unseen_platform(spark: SparkSession, folder: str, name: str = traini
         found = TR.evaluate(TR.predict(model, rows.where(F.col("platform") == platform), training.KEYS + [TARGET]))
         return (*known, found.f1, found.accuracy, found.auc)
 
-    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
-        out = list(pool.map(test, sorted(sizes)))
+    out = [test(platform) for platform in sorted(sizes)]
     return spark.createDataFrame(out, "platform string, n_train bigint, n_test bigint, n_high bigint, f1 double, accuracy double, auc double")
 
 
@@ -177,10 +175,9 @@ def backtest_over_time(spark: SparkSession, folder: str, name: str = training.DE
     def test(task: tuple, model: PipelineModel) -> TR.Evaluation:
         return TR.evaluate(TR.predict(model, posts.where(F.col("quarter") == F.lit(task[0])), training.KEYS + [TARGET]))
 
-    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
-        models = list(pool.map(model_of, listed))
-        own = list(pool.map(test, listed, models))
-        aged = own[:1] + list(pool.map(test, listed[1:], models[:1] * len(listed[1:])))
+    models = [model_of(task) for task in listed]
+    own = [test(task, model) for task, model in zip(listed, models)]
+    aged = own[:1] + [test(task, models[0]) for task in listed[1:]]
     out = [(*task, new.f1, new.auc, old.f1, old.auc) for task, new, old in zip(listed, own, aged)]
     return spark.createDataFrame(out, "quarter date, n_train bigint, n_test bigint, f1 double, auc double, aged_f1 double, aged_auc double")
 
@@ -210,8 +207,7 @@ def forecast_from_first_listing(spark: SparkSession, folder: str, output: str |
         p_high = float(others.pop()) if others else 0.5
         return held.select(*keep, F.lit(p_high).alias("p_high"), F.lit(int(p_high > 0.5)).alias("prediction"))
 
-    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
-        union_all(list(pool.map(forecast, range(folds)))).write.parquet(f"{out}/forecasts")
+    union_all([forecast(fold) for fold in range(folds)]).write.parquet(f"{out}/forecasts")
     forecasts = spark.read.parquet(f"{out}/forecasts")
     found = TR.evaluate(forecasts)
     spark.createDataFrame([(found.n, found.f1, found.accuracy, found.auc)], "n bigint, f1 double, accuracy double, auc double").write.parquet(f"{out}/metrics")
